@@ -107,12 +107,20 @@ def union_alert_folders(listing: DataFrame, root: str = DEFAULT_LANDING_ROOT, pe
         part = listing.filter(F.col("path").rlike(_folder_pattern(root, sub))).withColumn("origin", F.lit(origin))
         tagged = part if tagged is None else tagged.unionByName(part)
     tagged = tagged.withColumn("file_name", F.substring_index("path", "/", -1))
-    latest = Window.partitionBy("origin", "file_name").orderBy(F.col("ingested_at").desc())
-    per_name = tagged.withColumn("_n", F.row_number().over(latest)).filter("_n = 1")
+    # First names per folder: a top-k per group over distinct names, which
+    # Spark limits per partition before the shuffle.
     by_name = Window.partitionBy("origin").orderBy(F.col("file_name").cast("binary"))
-    return (
-        per_name.withColumn("rank", F.row_number().over(by_name))
+    chosen = (
+        tagged.select("origin", "file_name")
+        .distinct()
+        .withColumn("rank", F.row_number().over(by_name))
         .filter(F.col("rank") <= per_folder)
+    )
+    latest = Window.partitionBy("origin", "file_name").orderBy(F.col("ingested_at").desc())
+    versions = tagged.join(chosen, ["origin", "file_name"], "inner")
+    return (
+        versions.withColumn("_n", F.row_number().over(latest))
+        .filter("_n = 1")
         .select(
             "origin",
             F.col("rank").cast("int"),
