@@ -63,4 +63,4 @@ CARD_CONTEXT = "http://schema.org/extensions"
 CARD_THEME_COLOR = "0078D4"
 CARD_SUMMARY = "Alert Summary"
 ALERT_CARD_THEME_COLOR = "FF0000"
-ALERT_CARD_SUMMARY = "Datadog Alert Summary"
+ALERT_CARD_SUMMARY = "Alert"

@@ -125,3 +125,17 @@ def zone_lines(start: Column, end: Column) -> Column:
         )
         lines.append(F.when(cross_day, dated).otherwise(plain))
     return F.array(*lines)
+
+
+def utc_text(ts: Column) -> Column:
+    """'YYYY-MM-DD HH:MM:SS' of ``ts`` in UTC, whatever the session time zone."""
+    secs = F.unix_seconds(ts)
+    day = F.floor(secs / 86400)
+    sod = secs - day * 86400
+    return F.format_string(
+        "%s %02d:%02d:%02d",
+        F.date_from_unix_date(day.cast("int")).cast("string"),
+        F.floor(sod / 3600).cast("int"),
+        F.floor((sod % 3600) / 60).cast("int"),
+        (sod % 60).cast("int"),
+    )

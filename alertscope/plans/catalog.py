@@ -42,11 +42,8 @@ class AlertInputs:
             self.spark,
             "parsed_inbox",
             self._signature("alert_files", "known_operations"),
-            lambda: parse_inbox(self.table("alert_files"), self.known_names).withColumn(
-                "ingest_date", F.to_date(F.col("alert_timestamp"))
-            ),
-            partition_by=("ingest_date",),
-        ).drop("ingest_date")
+            lambda: parse_inbox(self.table("alert_files"), self.known_names),
+        )
 
     def stored_alerts(self) -> DataFrame:
         return read_evolved_alerts(self.table("stored_alerts"))

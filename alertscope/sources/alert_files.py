@@ -50,7 +50,12 @@ def read_folder(spark: SparkSession, folder: str, ingested_at_col: str = "modifi
 
 def inbox_files(listing: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
     """Top-level ``.txt`` files, one row per distinct (path, ingested_at)."""
-    return listing.filter(F.col("path").rlike(_folder_pattern(root, ""))).dropDuplicates(["path", "ingested_at"])
+    inbox = listing.filter(F.col("path").rlike(_folder_pattern(root, "")))
+    # Exact copies share (path, ingested_at). Hash-partitioning on that key with
+    # the session's shuffle width both removes them and spreads the
+    # regex-heavy parsing that follows over all tasks.
+    width = int(listing.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return inbox.repartition(width, "path", "ingested_at").dropDuplicates(["path", "ingested_at"])
 
 
 def with_file_fields(df: DataFrame) -> DataFrame:
