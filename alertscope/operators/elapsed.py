@@ -45,13 +45,26 @@ def _next_tick(ticks: DataFrame, seconds: int) -> DataFrame:
     )
 
 
-def elapsed_periods(ticks: DataFrame, seconds: int, tick_col: str = "tick_at") -> DataFrame:
-    """(period_start, period_end) of every period the scheduler closes."""
+def elapsed_periods(ticks: DataFrame, seconds: int, tick_col: str = "tick_at", cursor: int | None = None) -> DataFrame:
+    """(period_start, period_end) of every period the scheduler closes.
+
+    Without ``cursor`` the clock starts one period before the first tick.
+    With ``cursor`` (epoch seconds of the last close) the chain continues
+    from it, which is how a stream resumes from its saved cursor.
+    """
     work_dir(ticks.sparkSession)  # checkpoints need the shared work folder
     t = ticks.select(F.unix_seconds(F.col(tick_col)).alias("t")).distinct()
-    jump = _next_tick(t, seconds).checkpoint(eager=True)
+    if cursor is not None:
+        t = t.filter(F.col("t") > cursor)
+        nodes = t.unionByName(ticks.sparkSession.range(1).select(F.lit(cursor).cast("long").alias("t")))
+    else:
+        nodes = t
+    jump = _next_tick(nodes, seconds).checkpoint(eager=True)
     nxt = jump
-    root = t.agg(F.min("t").alias("node"))
+    if cursor is not None:
+        root = ticks.sparkSession.range(1).select(F.lit(cursor).cast("long").alias("node"))
+    else:
+        root = t.agg(F.min("t").alias("node"))
     chain = root.filter(F.col("node").isNotNull()).checkpoint(eager=True)
     size = chain.count()
     while size:
@@ -69,10 +82,10 @@ def elapsed_periods(ticks: DataFrame, seconds: int, tick_col: str = "tick_at") -
     closes = chain.join(nxt, chain.node == nxt.t).filter(F.col("nxt").isNotNull()).select(
         F.col("node").alias("s"), F.col("nxt").alias("e")
     )
-    first = root.filter(F.col("node").isNotNull()).select((F.col("node") - seconds).alias("s"), F.col("node").alias("e"))
-    return closes.unionByName(first).select(
-        F.timestamp_seconds("s").alias("period_start"), F.timestamp_seconds("e").alias("period_end")
-    )
+    if cursor is None:
+        first = root.filter(F.col("node").isNotNull()).select((F.col("node") - seconds).alias("s"), F.col("node").alias("e"))
+        closes = closes.unionByName(first)
+    return closes.select(F.timestamp_seconds("s").alias("period_start"), F.timestamp_seconds("e").alias("period_end"))
 
 
 def assign_to_periods(alerts: DataFrame, periods: DataFrame, closed_end: bool = True, bucket_seconds: int = 3600) -> DataFrame:
