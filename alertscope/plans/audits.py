@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from alertscope import config
+from alertscope import config, workspace
 from alertscope.functions.extract import with_operation
 from alertscope.functions.text import normalise_line_ends, snippet
 from alertscope.operators import history as hist
@@ -131,7 +131,7 @@ def recovery_keyword_context(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _reparsed_unknown(inputs: AlertInputs) -> DataFrame:
-    stored = inputs.table("stored_alerts").filter(F.col("operation") == config.UNKNOWN_OPERATION)
+    stored = workspace.spread(inputs.table("stored_alerts").filter(F.col("operation") == config.UNKNOWN_OPERATION))
     text = stored.withColumn("_text", normalise_line_ends(F.col("raw_content")))
     out = with_operation(text, "_text", inputs.known_names, out_col="new_operation")
     out = out.withColumn(
@@ -159,7 +159,7 @@ def diagnose_unknown_alerts(spark: SparkSession, base_dir: str, limit: int = con
 
 
 def _replayed(inputs: AlertInputs) -> DataFrame:
-    folders = files.union_alert_folders(inputs.table("alert_files"))
+    folders = workspace.spread(files.union_alert_folders(inputs.table("alert_files")))
     return parse_alerts(folders, inputs.known_names)
 
 

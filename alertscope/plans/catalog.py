@@ -46,7 +46,7 @@ class AlertInputs:
         )
 
     def stored_alerts(self) -> DataFrame:
-        return read_evolved_alerts(self.table("stored_alerts"))
+        return read_evolved_alerts(workspace.spread(self.table("stored_alerts")))
 
     def alerts(self) -> DataFrame:
         """The current alerts table: one row per file name (stored rows merged with parsed ones)."""

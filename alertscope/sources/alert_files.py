@@ -16,6 +16,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from alertscope.workspace import shuffle_width
 from alertscope.functions.text import decode_lenient, decode_strict, normalise_line_ends
 
 DEFAULT_LANDING_ROOT = "/landing/alerts/"
@@ -54,8 +55,7 @@ def inbox_files(listing: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFra
     # Exact copies share (path, ingested_at). Hash-partitioning on that key with
     # the session's shuffle width both removes them and spreads the
     # regex-heavy parsing that follows over all tasks.
-    width = int(listing.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return inbox.repartition(width, "path", "ingested_at").dropDuplicates(["path", "ingested_at"])
+    return inbox.repartition(shuffle_width(listing), "path", "ingested_at").dropDuplicates(["path", "ingested_at"])
 
 
 def with_file_fields(df: DataFrame) -> DataFrame:

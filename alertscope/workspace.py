@@ -72,3 +72,21 @@ def derived_table(spark: SparkSession, name: str, signature: str, build, partiti
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a thinly split input over the cluster before CPU-heavy work.
+
+    A small file is one split, so parsing it would run in one task. Inputs
+    that already have at least one partition per core are left as they are
+    (no extra shuffle at scale).
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
+def shuffle_width(df: DataFrame) -> int:
+    """The session's shuffle partition count, for explicit hash partitioning."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
