@@ -40,12 +40,17 @@ def upsert_alerts(old: DataFrame, new: DataFrame) -> DataFrame:
     """One current row per file name: the latest alert_timestamp wins.
 
     On a tie a new row beats an old one, and among new rows the later
-    ``ingested_at`` wins. ``row_number() == 1`` lets Spark apply a per-key
+    ``ingested_at`` wins. ``raw_text`` is the mail text with LF line ends;
+    ``raw_source`` is the text as stored (stored rows keep their line ends). ``row_number() == 1`` lets Spark apply a per-key
     limit before the shuffle (WindowGroupLimit).
     """
-    cols = [*ALERT_COLUMNS, "raw_text"]
-    old_rows = old.select(*cols, F.lit(0).alias("_new"), F.lit(None).cast("timestamp").alias("_ingested"))
-    new_rows = new.select(*cols, F.lit(1).alias("_new"), F.col("ingested_at").alias("_ingested"))
+    cols = [*ALERT_COLUMNS, "raw_text", "raw_source"]
+
+    def with_source(df: DataFrame) -> DataFrame:
+        return df if "raw_source" in df.columns else df.withColumn("raw_source", F.col("raw_text"))
+
+    old_rows = with_source(old).select(*cols, F.lit(0).alias("_new"), F.lit(None).cast("timestamp").alias("_ingested"))
+    new_rows = with_source(new).select(*cols, F.lit(1).alias("_new"), F.col("ingested_at").alias("_ingested"))
     w = Window.partitionBy("file_name").orderBy(
         F.col("alert_timestamp").desc(), F.col("_new").desc(), F.col("_ingested").desc_nulls_last()
     )

@@ -16,6 +16,17 @@ from alertscope.plans.catalog import AlertInputs
 from alertscope.plans.reporting import utc
 from alertscope.sources import alert_files as files
 
+# Reference SQL (DuckDB dialect) for the history listing.
+RECENT_PERIODS_SQL = """
+SELECT period_start, period_end, operation, service, total_count, trend_direction, rank
+FROM (
+    SELECT *, row_number() OVER (
+        ORDER BY period_start DESC, period_end DESC, operation, service) AS rank
+    FROM period_history
+) WHERE rank <= 100
+"""
+
+# Loose recovery keywords reviewed for false recovery matches.
 RECOVERY_KEYWORDS = ("recovered", "resolved", "back to normal", "recovery complete", "issue resolved", "alert cleared")
 
 
@@ -99,7 +110,7 @@ def unknown_alerts(spark: SparkSession, base_dir: str, limit: int = config.UNKNO
     alerts = AlertInputs(spark, base_dir).alerts().filter(F.col("operation") == config.UNKNOWN_OPERATION)
     top = alerts.orderBy(*order).limit(limit)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint")).select(
-        "rank", "file_name", "alert_timestamp", "service", snippet(F.col("raw_text"), config.SNIPPET_CHARS).alias("snippet")
+        "rank", "file_name", "alert_timestamp", "service", snippet(F.col("raw_source"), config.SNIPPET_CHARS).alias("snippet")
     )
 
 

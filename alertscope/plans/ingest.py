@@ -14,6 +14,29 @@ from alertscope.sources.stored import ALERT_COLUMNS
 
 KEY = ("path", "ingested_at")
 
+# Reference SQL (DuckDB dialect) for the two simplest extractors, over the
+# alert_files table: the inbox rows, decoded, with the rule applied.
+_INBOX_TEXT_SQL = """
+    SELECT DISTINCT path, ingested_at, try(decode(content)) AS text
+    FROM alert_files
+    WHERE regexp_matches(path, '^/landing/alerts/[^/]*\\.txt$')
+"""
+SEVERITY_SQL = f"""
+WITH inbox AS ({_INBOX_TEXT_SQL})
+SELECT path, ingested_at,
+       coalesce(nullif(regexp_extract(text, '\\[(P[1-4]|Critical|High|Medium|Low|Warn)\\]', 1), ''), 'P3') AS severity
+FROM inbox WHERE text IS NOT NULL
+"""
+ALERT_TYPE_SQL = f"""
+WITH inbox AS ({_INBOX_TEXT_SQL})
+SELECT path, ingested_at,
+       CASE WHEN contains(lower(text), 'duration') THEN 'High Duration'
+            WHEN contains(lower(text), 'error') THEN 'Error Rate'
+            WHEN contains(lower(text), 'latency') THEN 'High Latency'
+            ELSE 'Unknown Alert' END AS alert_type
+FROM inbox WHERE text IS NOT NULL
+"""
+
 
 def _scanned(spark: SparkSession, base_dir: str) -> DataFrame:
     return files.scan_alert_files(AlertInputs(spark, base_dir).table("alert_files"))

@@ -62,4 +62,5 @@ def read_evolved_alerts(stored_alerts: DataFrame) -> DataFrame:
         F.coalesce(F.col("related_logs_url"), F.lit("")).alias("related_logs_url"),
         F.when(raw.isNull(), F.lit("")).otherwise(extract.subject(raw)).alias("subject"),
         raw.alias("raw_text"),
+        F.col("raw_content").alias("raw_source"),
     )
