@@ -84,7 +84,7 @@ extract_logs_url = _field(extract.logs_url, "related_logs_url")
 def extract_operation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inbox mails with the operation named by the cascade of name rules."""
     inputs = AlertInputs(spark, base_dir)
-    scanned = files.scan_alert_files(inputs.table("alert_files"))
+    scanned = files.scan_alert_files(inputs.table("alert_files")).filter(F.col("text").isNotNull())
     return extract.with_operation(scanned, "text", inputs.known_names).select(*KEY, "operation")
 
 

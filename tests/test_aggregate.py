@@ -146,3 +146,41 @@ def test_full_report_block(spark):
     assert md[13] == "* **Monitor window (per alert):** Last 1 hour"
     assert md[14] == "* **Trend:** Improving"
     assert md[-2:] == ["", "---"]
+
+
+def test_previous_from_history_matches_brute_force(spark):
+    import random
+    from datetime import datetime, timedelta, timezone
+
+    rnd = random.Random(11)
+    base = datetime(2025, 10, 1, tzinfo=timezone.utc)
+    keys = [("hot", "s"), ("cold", "s"), ("hot", "t")]
+    hist_rows = []
+    for _ in range(400):
+        op, svc = rnd.choice(keys)
+        start = base + timedelta(hours=rnd.randint(0, 24 * 20))
+        end = start + timedelta(hours=rnd.choice([1, 1, 3]))
+        if all(h[:4] != (start, end, op, svc) for h in hist_rows):  # one row per saved period and key
+            hist_rows.append((start, end, op, svc, rnd.randint(1, 50)))
+    probes = [(base + timedelta(hours=rnd.randint(0, 24 * 25)), *rnd.choice(keys)) for _ in range(300)]
+    probes = [(s, s + timedelta(hours=1), op, svc) for s, op, svc in probes]
+    hist = spark.createDataFrame(hist_rows, "period_start timestamp, period_end timestamp, operation string, service string, total_count bigint")
+    prob = spark.createDataFrame(probes, "period_start timestamp, period_end timestamp, operation string, service string")
+
+    def brute(s, op, svc, lookback=None):
+        cands = [h for h in hist_rows if h[2] == op and h[3] == svc and h[1] <= s]
+        if not cands:
+            return 0
+        best = max(cands, key=lambda h: (h[1], h[0]))
+        if lookback is not None and best[1] < s - lookback:
+            return 0
+        return best[4]
+
+    for lookback in (None, timedelta(days=2)):
+        secs = None if lookback is None else int(lookback.total_seconds())
+        got = sorted(
+            (r["period_start"], r["operation"], r["service"], r["previous_count"])
+            for r in previous_from_history(prob, hist, lookback_seconds=secs).collect()
+        )
+        want = sorted((s.replace(tzinfo=None), op, svc, brute(s, op, svc, lookback)) for s, _, op, svc in probes)
+        assert got == want
