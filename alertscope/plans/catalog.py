@@ -57,7 +57,7 @@ class AlertInputs:
             lambda: upsert_alerts(self.stored_alerts(), self.parsed_inbox()).withColumn(
                 "alert_date", F.to_date(F.col("alert_timestamp"))
             ),
-            partition_by=("alert_date",),
+            partition_by=("alert_date", "file_name"),
         )
 
     def active(self, period: str | None = None) -> DataFrame:

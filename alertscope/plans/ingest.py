@@ -110,7 +110,7 @@ def run_ingest(inputs: AlertInputs, alerts_location: str, quarantine_location: s
     files.write_quarantine(files.quarantine_unreadable(listing), quarantine_location)
     parsed = inputs.parsed_inbox() if parsed is None else parsed
     merged = upsert_alerts(inputs.stored_alerts(), parsed)
-    merged.withColumn("alert_date", F.to_date("alert_timestamp")).write.mode("overwrite").partitionBy("alert_date").parquet(alerts_location)
+    workspace.write_by_date(merged.withColumn("alert_date", F.to_date("alert_timestamp")), "alert_date", "file_name", alerts_location)
     return spark.read.parquet(alerts_location)
 
 

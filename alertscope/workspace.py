@@ -64,13 +64,16 @@ def _committed(path: str) -> bool:
 
 
 def derived_table(spark: SparkSession, name: str, signature: str, build, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Read a derived table, building and writing it once per input signature."""
+    """Read a derived table, building and writing it once per input signature.
+
+    ``partition_by`` is (date column, key column) for a date-partitioned table.
+    """
     path = f"{work_dir(spark)}/derived/{name}-{signature}"
     if not _committed(path):
-        writer = build().write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+            write_by_date(build(), partition_by[0], partition_by[1], path)
+        else:
+            build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -90,3 +93,19 @@ def spread(df: DataFrame) -> DataFrame:
 def shuffle_width(df: DataFrame) -> int:
     """The session's shuffle partition count, for explicit hash partitioning."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def write_by_date(df: DataFrame, date_col: str, key_col: str, path: str) -> None:
+    """Write ``df`` partitioned by ``date_col`` with few files per date.
+
+    Range partitioning on (date, key) gives each task a contiguous slice, so
+    a task writes into one or two date folders instead of all of them, and a
+    large day is still split over several tasks.
+    """
+    width = shuffle_width(df)
+    (
+        df.repartitionByRange(width, date_col, key_col)
+        .write.mode("overwrite")
+        .partitionBy(date_col)
+        .parquet(path)
+    )

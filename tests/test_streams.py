@@ -87,3 +87,23 @@ def test_messages_once_per_message(spark, small):
     assert out.count() == msgs.select("message_id").distinct().count()
     expected = msgs.groupBy("message_id").count()
     assert rows(out, ["message_id", "deliveries"]) == rows(expected.withColumnRenamed("count", "deliveries"), ["message_id", "deliveries"])
+
+
+def test_report_daemon_equals_batch(spark, small):
+    from alertscope.functions import periods as P
+    from alertscope.operators import history as hist
+    from alertscope.operators import reports
+    from alertscope.operators.elapsed import assign_to_periods, elapsed_periods
+    from alertscope.operators.trend import previous_from_history, with_trend
+
+    inputs = AlertInputs(spark, small)
+    closed = elapsed_periods(inputs.table("report_ticks"), P.period_seconds("1h"))
+    groups = agg.period_aggregate(active_alerts(assign_to_periods(inputs.alerts(), closed, closed_end=False)))
+    base = hist.normalised_history(inputs.history()).select(*hist.HISTORY_KEY, "total_count")
+    lookup = base.join(groups.select(*hist.HISTORY_KEY), list(hist.HISTORY_KEY), "left_anti").unionByName(
+        groups.select(*hist.HISTORY_KEY, "total_count")
+    )
+    expected = reports.full_report(with_trend(previous_from_history(groups, lookup), "previous_count"))
+    got = streams.stream_elapsed_reports(spark, small)
+    cols = ["period_start", "period_end", "groups", "active_alerts", "markdown"]
+    assert rows(got, cols) == rows(expected, cols)
