@@ -124,3 +124,13 @@ def ingest_alert_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def union_alert_folders(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first thirty names of the inbox, archive and failed folders, tagged by origin."""
     return files.union_alert_folders(AlertInputs(spark, base_dir).table("alert_files"))
+
+
+def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined inbox files per ingest day and reason, with their byte total."""
+    decided = files.quarantine_unreadable(AlertInputs(spark, base_dir).table("alert_files"))
+    failed = decided.filter(F.col("disposition") == "failed")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / 86400).cast("int"))
+    return failed.groupBy(day.alias("ingest_date"), "reason").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("bytes").cast("bigint").alias("bytes")
+    )
