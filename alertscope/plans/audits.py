@@ -16,7 +16,7 @@ from alertscope.plans.catalog import AlertInputs
 from alertscope.plans.reporting import utc
 from alertscope.sources import alert_files as files
 
-# Reference SQL (DuckDB dialect) for the history listing.
+# The history listing stated as SQL (DuckDB dialect), to check the query against.
 RECENT_PERIODS_SQL = """
 SELECT period_start, period_end, operation, service, total_count, trend_direction, rank
 FROM (

@@ -14,7 +14,7 @@ from alertscope.sources.stored import ALERT_COLUMNS
 
 KEY = ("path", "ingested_at")
 
-# Reference SQL (DuckDB dialect) for the two simplest extractors, over the
+# The two simplest extractors stated as SQL (DuckDB dialect), over the
 # alert_files table: the inbox rows, decoded, with the rule applied.
 _INBOX_TEXT_SQL = """
     SELECT DISTINCT path, ingested_at, try(decode(content)) AS text

@@ -7,6 +7,8 @@ from alertscope.operators.parse import parse_alerts
 
 KNOWN = ["getCart", "updateCart", "fetchCart"]
 
+# Mail texts below are made up for the test; host names are neutral examples.
+
 CASES = [
     ("hello", dict(operation="Unknown", service="Unknown Service", alert_type="Unknown Alert", severity="P3",
                    condition="Unknown Threshold", occurrence_count=0, time_window="Unknown",

@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL run by DuckDB on the same tables."""
+"""Queries compared with the same computation written as SQL and run by DuckDB."""
 
 import os
 
@@ -30,7 +30,7 @@ def norm(v):
 
 
 @pytest.mark.parametrize("name,fn,sql,cols", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_dir, name, fn, sql, cols):
+def test_matches_sql(spark, data_dir, name, fn, sql, cols):
     base = os.path.join(data_dir, "sf0.001")
     ours = sorted(tuple(norm(r[c]) for c in cols) for r in fn(spark, base).collect())
     theirs = sorted(tuple(norm(v) for v in row) for row in duck(base, sql))
