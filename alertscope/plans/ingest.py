@@ -98,20 +98,26 @@ def upsert_alerts_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return AlertInputs(spark, base_dir).alerts().select(*ALERT_COLUMNS)
 
 
-def run_ingest(inputs: AlertInputs, alerts_location: str, quarantine_location: str, parsed: DataFrame | None = None) -> DataFrame:
+def run_ingest(inputs: AlertInputs, table_root: str, quarantine_location: str, parsed: DataFrame | None = None) -> DataFrame:
     """The batch ingest job: quarantine unreadable files, parse, upsert, write.
 
-    The alerts table at ``alerts_location`` is rewritten from the previous
-    table (or the stored alerts) and the newly parsed rows, partitioned by
-    ingest date; rerunning with the same input writes the same table.
+    The alerts table is kept as successive snapshots under ``table_root``.
+    A run merges the newly parsed rows into the latest snapshot (the stored
+    alerts on the first run) and writes the next snapshot, partitioned by
+    ingest date, so it never overwrites what it reads. The upsert keeps the
+    latest row per file name, so rerunning with the same input writes the
+    same table.
     """
     spark = inputs.spark
     listing = inputs.table("alert_files")
     files.write_quarantine(files.quarantine_unreadable(listing), quarantine_location)
     parsed = inputs.parsed_inbox() if parsed is None else parsed
-    merged = upsert_alerts(inputs.stored_alerts(), parsed)
-    workspace.write_by_date(merged.withColumn("alert_date", F.to_date("alert_timestamp")), "alert_date", "file_name", alerts_location)
-    return spark.read.parquet(alerts_location)
+    previous = workspace.snapshots(spark, table_root)
+    base = spark.read.parquet(previous[-1]).drop("alert_date") if previous else inputs.stored_alerts()
+    merged = upsert_alerts(base, parsed)
+    target = workspace.next_snapshot(spark, table_root)
+    workspace.write_by_date(merged.withColumn("alert_date", F.to_date("alert_timestamp")), "alert_date", "file_name", target)
+    return spark.read.parquet(target)
 
 
 def ingest_alert_files(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -109,3 +109,30 @@ def write_by_date(df: DataFrame, date_col: str, key_col: str, path: str) -> None
         .partitionBy(date_col)
         .parquet(path)
     )
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def snapshots(spark: SparkSession, root: str) -> list[str]:
+    """Committed snapshot folders (``snapshot-NNNNN`` holding ``_SUCCESS``) under ``root``, oldest first."""
+    fs, hroot = _fs(spark, root)
+    if not fs.exists(hroot):
+        return []
+    found = []
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("snapshot-"):
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(name)
+    return [f"{root.rstrip('/')}/{n}" for n in sorted(found)]
+
+
+def next_snapshot(spark: SparkSession, root: str) -> str:
+    """Folder for the next snapshot of a table kept as successive snapshots."""
+    existing = snapshots(spark, root)
+    number = int(existing[-1].rsplit("-", 1)[1]) + 1 if existing else 1
+    return f"{root.rstrip('/')}/snapshot-{number:05d}"

@@ -33,3 +33,19 @@ def test_delivery_failures_are_undelivered(spark, data_dir):
     outcomes = publishing.deliver_reports(spark, base)
     assert failed.count() == outcomes.filter(~F.col("delivered")).count()
     assert failed.filter(F.col("payload").isNull()).count() == 0
+
+
+def test_ingest_rerun_writes_the_same_table(spark, data_dir):
+    import tempfile
+
+    from alertscope.plans.catalog import AlertInputs
+    from alertscope.sources.stored import ALERT_COLUMNS
+
+    inputs = AlertInputs(spark, os.path.join(data_dir, "sf0.001"))
+    root = tempfile.mkdtemp(prefix="alerts-", dir=spark.conf.get("spark.checkpoint.dir"))
+    first = ingest.run_ingest(inputs, f"{root}/alerts", f"{root}/quarantine")
+    first_rows = sorted(map(str, first.select(*ALERT_COLUMNS).collect()))
+    second = ingest.run_ingest(inputs, f"{root}/alerts", f"{root}/quarantine")
+    assert sorted(map(str, second.select(*ALERT_COLUMNS).collect())) == first_rows
+    assert len(os.listdir(f"{root}/alerts")) == 2
+    assert len(first_rows) == first.select("file_name").distinct().count()
