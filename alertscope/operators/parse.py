@@ -42,11 +42,11 @@ def parse_alerts(df: DataFrame, known_names: Sequence[str], text_col: str = "tex
         count.alias("_count"),
         overflow.alias("_overflow"),
         extract.time_window(text).alias("_time_window"),
-        extract.pages(text).alias("_pages"),
         extract.status(text).alias("_status"),
         extract.logs_url(text).alias("_url"),
         extract.subject(text).alias("_subject"),
     )
+    df = extract.with_pages(df, text_col, "_pages")
     df = extract.with_operation(df, text_col, known_names, out_col="_operation")
     failed = text.isNull() | F.coalesce(F.col("_overflow"), F.lit(False))
     err = config.PARSE_ERROR_ROW

@@ -76,7 +76,10 @@ detect_recovery = _field(extract.status, "status")
 extract_threshold = _field(extract.threshold, "condition")
 extract_time_window = _field(extract.time_window, "time_window")
 extract_count = _field(extract.occurrence_count, "occurrence_count")
-extract_pages = _field(extract.pages, "affected_pages")
+def extract_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inbox mails with their extracted ``affected_pages``."""
+    scanned = _scanned(spark, base_dir).filter(F.col("text").isNotNull())
+    return extract.with_pages(scanned, "text", "affected_pages").select(*KEY, "affected_pages")
 extract_subject = _field(extract.subject, "subject")
 extract_logs_url = _field(extract.logs_url, "related_logs_url")
 

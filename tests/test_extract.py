@@ -59,6 +59,11 @@ CASES = [
     ("⚠ external mail\n\n[P2] Warn: slow\ncart calls\nAlert Details:", dict(subject="[P2] Warn: slow cart calls")),
     ("** Think before clicking **\nnoise\n[P1] Warn: a b\n\nrest", dict(subject="[P1] Warn: a b")),
     ("Related Logs\n[https://logs.example.com/q?a=1]", dict(related_logs_url="https://logs.example.com/q?a=1")),
+    ("http://x Triggered: A - b\n[P1] later", dict(subject="")),
+    ("  ** API Profiling notice **\n  [P4] Warn: real  \n  next  \n \t \nafter", dict(subject="[P4] Warn: real next")),
+    ("[P2] Warn: a\u2028b\x0cc\n\U0001f6a8 stop", dict(subject="[P2] Warn: a b c")),
+    ("note\nWarn] odd\nAlert Details: x", dict(subject="Warn] odd")),
+    ("\u26a0 careful [P1] x\nclicking ON LINKS [P2]\n[p3] Recovered: y - z\nhttp://l", dict(subject="[p3] Recovered: y - z")),
     ("Related Logs https://logs.example.com/q", dict(related_logs_url="")),
 ]
 
