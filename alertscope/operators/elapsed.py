@@ -11,10 +11,12 @@ a sequential scan, so no task ever holds the whole clock.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from alertscope.workspace import work_dir
+from alertscope.workspace import job_dir, materialize
 
 DAY = 86400
 
@@ -52,33 +54,35 @@ def elapsed_periods(ticks: DataFrame, seconds: int, tick_col: str = "tick_at", c
     With ``cursor`` (epoch seconds of the last close) the chain continues
     from it, which is how a stream resumes from its saved cursor.
     """
-    work_dir(ticks.sparkSession)  # checkpoints need the shared work folder
+    spark = ticks.sparkSession
+    scratch = job_dir(spark, "elapsed-periods")  # each round is written here, cutting the lineage
     t = ticks.select(F.unix_seconds(F.col(tick_col)).alias("t")).distinct()
     if cursor is not None:
         t = t.filter(F.col("t") > cursor)
-        nodes = t.unionByName(ticks.sparkSession.range(1).select(F.lit(cursor).cast("long").alias("t")))
+        nodes = t.unionByName(spark.range(1).select(F.lit(cursor).cast("long").alias("t")))
     else:
         nodes = t
-    jump = _next_tick(nodes, seconds).checkpoint(eager=True)
+    jump = materialize(_next_tick(nodes, seconds), f"{scratch}/next")
     nxt = jump
     if cursor is not None:
-        root = ticks.sparkSession.range(1).select(F.lit(cursor).cast("long").alias("node"))
+        root = spark.range(1).select(F.lit(cursor).cast("long").alias("node"))
     else:
         root = t.agg(F.min("t").alias("node"))
-    chain = root.filter(F.col("node").isNotNull()).checkpoint(eager=True)
-    size = chain.count()
-    while size:
+    chain = materialize(root.filter(F.col("node").isNotNull()), f"{scratch}/chain-0")
+    # Each hop advances at least one period, so the chain has at most
+    # span / p + 1 nodes and ceil(log2) rounds of doubling reach its end.
+    lo, hi = nodes.agg(F.min("t"), F.max("t")).first()
+    rounds = 0 if lo is None else max(1, math.ceil(math.log2((hi - lo) // seconds + 2)))
+    for level in range(rounds):
+        # chain holds the nodes at offsets [0, 2^level); jump is nxt applied 2^level times
         reached = chain.join(jump, chain.node == jump.t).select(F.col("nxt").alias("node")).filter(F.col("node").isNotNull())
-        grown = chain.unionByName(reached).distinct().checkpoint(eager=True)
-        new_size = grown.count()
-        chain = grown
-        if new_size == size:
-            break
-        size = new_size
-        a, b = jump.alias("a"), jump.alias("b")
-        jump = a.join(b, F.col("a.nxt") == F.col("b.t"), "left").select(
-            F.col("a.t").alias("t"), F.col("b.nxt").alias("nxt")
-        ).checkpoint(eager=True)
+        chain = materialize(chain.unionByName(reached), f"{scratch}/chain-{level + 1}")
+        if level + 1 < rounds:
+            a, b = jump.alias("a"), jump.alias("b")
+            jump = materialize(
+                a.join(b, F.col("a.nxt") == F.col("b.t"), "left").select(F.col("a.t").alias("t"), F.col("b.nxt").alias("nxt")),
+                f"{scratch}/jump-{level + 1}",
+            )
     closes = chain.join(nxt, chain.node == nxt.t).filter(F.col("nxt").isNotNull()).select(
         F.col("node").alias("s"), F.col("nxt").alias("e")
     )

@@ -136,3 +136,9 @@ def next_snapshot(spark: SparkSession, root: str) -> str:
     existing = snapshots(spark, root)
     number = int(existing[-1].rsplit("-", 1)[1]) + 1 if existing else 1
     return f"{root.rstrip('/')}/snapshot-{number:05d}"
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back: one job, and the lineage is cut."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
