@@ -14,7 +14,7 @@ from alertscope.operators import history as hist
 from alertscope.operators import reports
 from alertscope.operators.alerts import active_alerts, alerts_in_period, vague_flags, with_calendar_period
 from alertscope.operators.elapsed import assign_to_periods, elapsed_periods
-from alertscope.operators.trend import lagged_trend, previous_from_history
+from alertscope.operators.trend import lagged_trend, previous_from_history, with_trend
 from alertscope.plans.catalog import AlertInputs
 
 GROUP_KEY = ("period_start", "period_end", "operation", "service")
@@ -219,8 +219,6 @@ def groups_with_saved_trend(inputs: AlertInputs, period: str = "1h") -> DataFram
     groups = inputs.groups(period)
     old = hist.normalised_history(inputs.history()).join(groups.select(*hist.HISTORY_KEY), list(hist.HISTORY_KEY), "left_anti")
     lookup = old.select(*hist.HISTORY_KEY, "total_count").unionByName(groups.select(*hist.HISTORY_KEY, "total_count"))
-    from alertscope.operators.trend import with_trend
-
     return with_trend(previous_from_history(groups, lookup), "previous_count")
 
 

@@ -11,8 +11,6 @@ Inbox files are the top-level ``.txt`` files of the landing folder; the
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +22,12 @@ FOLDERS = (("inbox", ""), ("archive", "archive/"), ("failed", "failed/"))
 INVALID_UTF8 = "invalid utf-8"
 
 
-def _folder_pattern(root: str, sub: str) -> str:
-    return "^" + re.escape(root + sub).replace("/", "/") + r"[^/]*\.txt$"
+def folder_pattern(root: str, sub: str = "") -> str:
+    """Regex for ``.txt`` files directly inside ``root + sub`` (no deeper folder)."""
+    folder = root + sub
+    if "\\E" in folder:
+        raise ValueError(f"unsupported folder name: {folder!r}")
+    return rf"^\Q{folder}\E[^/]*\.txt$"
 
 
 def read_folder(spark: SparkSession, folder: str, ingested_at_col: str = "modificationTime") -> DataFrame:
@@ -51,7 +53,7 @@ def read_folder(spark: SparkSession, folder: str, ingested_at_col: str = "modifi
 
 def inbox_files(listing: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
     """Top-level ``.txt`` files, one row per distinct (path, ingested_at)."""
-    inbox = listing.filter(F.col("path").rlike(_folder_pattern(root, "")))
+    inbox = listing.filter(F.col("path").rlike(folder_pattern(root, "")))
     # Exact copies share (path, ingested_at). Hash-partitioning on that key with
     # the session's shuffle width both removes them and spreads the
     # regex-heavy parsing that follows over all tasks.
@@ -109,7 +111,7 @@ def union_alert_folders(listing: DataFrame, root: str = DEFAULT_LANDING_ROOT, pe
     """
     tagged = None
     for origin, sub in FOLDERS:
-        part = listing.filter(F.col("path").rlike(_folder_pattern(root, sub))).withColumn("origin", F.lit(origin))
+        part = listing.filter(F.col("path").rlike(folder_pattern(root, sub))).withColumn("origin", F.lit(origin))
         tagged = part if tagged is None else tagged.unionByName(part)
     tagged = tagged.withColumn("file_name", F.substring_index("path", "/", -1))
     # First names per folder: a top-k per group over distinct names, which
