@@ -43,15 +43,17 @@ def status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def severity_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alerts per operation, service and severity, largest first.
 
-    The rank runs over the aggregated groups (one row per distinct key), so
-    its input is bounded by the number of keys, not by alert volume.
+    The rank is numbered in parallel within groups of equal count (the
+    coarse part of the order), then offset by the number of larger groups.
     """
     counts = AlertInputs(spark, base_dir).alerts().groupBy("operation", "service", "severity").agg(
         F.count(F.lit(1)).alias("count")
     )
-    order = Window.orderBy(F.col("count").desc(), F.col("operation").asc_nulls_first(),
-                           F.col("service").asc_nulls_first(), F.col("severity").asc_nulls_first())
-    return counts.withColumn("rank", F.row_number().over(order).cast("bigint"))
+    return global_rank(
+        counts,
+        buckets=[-F.col("count")],
+        order=[F.col("operation").asc_nulls_first(), F.col("service").asc_nulls_first(), F.col("severity").asc_nulls_first()],
+    ).select("operation", "service", "severity", "count", "rank")
 
 
 def _correlations(inputs: AlertInputs) -> DataFrame:

@@ -49,3 +49,17 @@ def test_ingest_rerun_writes_the_same_table(spark, data_dir):
     assert sorted(map(str, second.select(*ALERT_COLUMNS).collect())) == first_rows
     assert len(os.listdir(f"{root}/alerts")) == 2
     assert len(first_rows) == first.select("file_name").distinct().count()
+
+
+def test_severity_breakdown_rank_matches_sort(spark, data_dir):
+    from alertscope.plans import audits
+
+    base = os.path.join(data_dir, "odd")
+    rows = audits.severity_breakdown(spark, base).collect()
+
+    def key(r):
+        return (-r["count"], r["operation"] is not None, r["operation"] or "", r["service"] is not None,
+                r["service"] or "", r["severity"] is not None, r["severity"] or "")
+
+    ordered = sorted(rows, key=key)
+    assert [r["rank"] for r in ordered] == list(range(1, len(rows) + 1))
