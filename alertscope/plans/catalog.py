@@ -34,7 +34,7 @@ class AlertInputs:
         return known_operation_names(self.table("known_operations"))
 
     def _signature(self, *names: str) -> str:
-        return workspace.input_signature(self.base_dir, names)
+        return workspace.input_signature(self.spark, self.base_dir, names)
 
     def parsed_inbox(self) -> DataFrame:
         """Every readable inbox mail parsed, keyed by (path, ingested_at)."""

@@ -9,7 +9,6 @@ temporary folder, so tests and single-machine runs work unconfigured.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -45,22 +44,28 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def input_signature(base_dir: str, names: tuple[str, ...]) -> str:
-    """Fingerprint of input tables (path, size, modification time) for derived-table reuse."""
+def input_signature(spark: SparkSession, base_dir: str, names: tuple[str, ...]) -> str:
+    """Fingerprint of input tables (file paths, sizes, modification times) for derived-table reuse."""
     h = hashlib.sha256()
     for name in names:
         path = table_path(base_dir, name)
-        h.update(os.path.abspath(path).encode())
-        if os.path.exists(path):
-            for root, _dirs, files in os.walk(path) if os.path.isdir(path) else [(os.path.dirname(path), [], [os.path.basename(path)])]:
-                for f in sorted(files):
-                    st = os.stat(os.path.join(root, f))
-                    h.update(f"{f}:{st.st_size}:{st.st_mtime_ns}".encode())
+        h.update(path.encode())
+        fs, hpath = _fs(spark, path)
+        if not fs.exists(hpath):
+            continue
+        files = fs.listFiles(hpath, True)
+        entries = []
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
+        for entry in sorted(entries):
+            h.update(entry.encode())
     return h.hexdigest()[:20]
 
 
-def _committed(path: str) -> bool:
-    return os.path.exists(os.path.join(path.replace("file:", ""), "_SUCCESS"))
+def _committed(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path.rstrip("/") + "/_SUCCESS")
+    return bool(fs.exists(hpath))
 
 
 def derived_table(spark: SparkSession, name: str, signature: str, build, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -69,7 +74,7 @@ def derived_table(spark: SparkSession, name: str, signature: str, build, partiti
     ``partition_by`` is (date column, key column) for a date-partitioned table.
     """
     path = f"{work_dir(spark)}/derived/{name}-{signature}"
-    if not _committed(path):
+    if not _committed(spark, path):
         if partition_by:
             write_by_date(build(), partition_by[0], partition_by[1], path)
         else:
