@@ -95,3 +95,31 @@ def deliver(outbox: DataFrame, transport, dry_run: bool = False) -> DataFrame:
     if isinstance(transport, DataFrame):
         return deliver_recorded(outbox, transport)
     return deliver_live(outbox, transport)
+
+
+def post_cards(cards: DataFrame, transport: Transport, key_col: str = "file_name",
+               attempts: int = config.WEBHOOK_ATTEMPTS, waits: Sequence[float] = config.WEBHOOK_RETRY_WAITS) -> DataFrame:
+    """POST one card per row (``key_col``, ``payload``) with retries; the key is the idempotency key."""
+    schema = f"{key_col} string, delivered boolean, attempts int, http_status int"
+
+    def post(batches):
+        for pdf in batches:
+            out = []
+            for key, payload in zip(pdf[key_col], pdf["payload"]):
+                status, made = None, 0
+                for attempt in range(attempts):
+                    made = attempt + 1
+                    try:
+                        status = transport(payload, key)
+                    except Exception:  # a failed attempt counts like a timeout
+                        status = None
+                    if status is not None and 200 <= status <= 299:
+                        break
+                    if attempt < attempts - 1 and attempt < len(waits):
+                        time.sleep(waits[attempt])
+                out.append((key, status is not None and 200 <= status <= 299, made, status))
+            yield pd.DataFrame(out, columns=[key_col, "delivered", "attempts", "http_status"]).astype(
+                {"attempts": "int32", "http_status": "Int32"}
+            )
+
+    return cards.select(key_col, "payload").mapInPandas(post, schema)

@@ -47,3 +47,19 @@ def test_stub_transport_retries(spark):
 
 def test_dry_run_posts_nothing(spark):
     assert deliver(outbox(spark, 2), lambda p, k: 200, dry_run=True).count() == 0
+
+
+def test_post_cards_with_stub(spark):
+    cards = spark.createDataFrame([("a.txt", "{}"), ("b.txt", "{}")], "file_name string, payload string")
+    answers = {"a.txt": [200], "b.txt": [500, None, 503]}
+    seen = {}
+
+    def transport(payload, key):
+        n = seen.get(key, 0)
+        seen[key] = n + 1
+        return answers[key][n]
+
+    from alertscope.operators.delivery import post_cards
+
+    got = {r["file_name"]: (r["delivered"], r["attempts"], r["http_status"]) for r in post_cards(cards, transport, waits=(0, 0)).collect()}
+    assert got == {"a.txt": (True, 1, 200), "b.txt": (False, 3, 503)}
