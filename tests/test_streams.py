@@ -107,3 +107,26 @@ def test_report_daemon_equals_batch(spark, small):
     got = streams.stream_elapsed_reports(spark, small)
     cols = ["period_start", "period_end", "groups", "active_alerts", "markdown"]
     assert rows(got, cols) == rows(expected, cols)
+
+
+def test_messages_match_plain_python(spark, small):
+    from tests.test_extract_bruteforce import expected
+
+    inputs = AlertInputs(spark, small)
+    earliest = {}
+    for r in inputs.table("alert_messages").collect():
+        best = earliest.get(r["message_id"])
+        if best is None or r["received_at"] < best["received_at"]:
+            earliest[r["message_id"]] = r
+    got = {r["message_id"]: r for r in streams.ingest_alert_messages(spark, small).collect()}
+    assert set(got) == set(earliest)
+    for mid, src in earliest.items():
+        row = got[mid]
+        assert row["file_name"] == src["file_name"] and row["sent_at"] == src["sent_at"]
+        assert row["alert_timestamp"] == src["received_at"].replace(microsecond=0)
+        want = expected(src["body"], inputs.known_names) if src["body"] is not None else None
+        if want is None:
+            assert row["operation"] == "Parse Error"
+            continue
+        for field, value in want.items():
+            assert row[field] == value, (mid, field)
