@@ -184,3 +184,24 @@ def test_previous_from_history_matches_brute_force(spark):
         )
         want = sorted((s.replace(tzinfo=None), op, svc, brute(s, op, svc, lookback)) for s, _, op, svc in probes)
         assert got == want
+
+
+def test_page_grouped_report_lines(spark):
+    rows = [
+        alert("a", "2025-11-01 10:01", "Unknown", 3, pages=("cart", "wallet"), subject="first"),
+        alert("b", "2025-11-01 10:02", "Unknown", 1, pages=("unknown",)),
+        alert("c", "2025-11-01 10:03", "Unknown", 1, pages=("cart",), subject="later"),
+    ]
+    df = with_calendar_period(active_alerts(spark.createDataFrame(rows, SCHEMA)), "1h")
+    key = ["period_start", "period_end", "operation", "service", "page"]
+    groups = agg.period_aggregate(df, by_page=True).join(agg.group_representatives(df, by_page=True), key)
+    order = [F.col("total_count").desc(), F.col("operation"), F.col("service"), F.col("page")]
+    rep = reports.simple_report(reports.simple_cells(groups, page_col="page"), order_cols=order).first()
+    lines = rep["markdown"].split("\n")[7:]
+    assert lines == [
+        "| Unknown (path: cart) | cart | first | 2 | — |",
+        "| Unknown (cart-api) | — | — | 1 | — |",
+        "| Unknown (path: wallet) | wallet | first | 1 | — |",
+        "| **Total** | — | — | **4** | — |",
+    ]
+    assert (rep["groups"], rep["total"]) == (3, 4)
