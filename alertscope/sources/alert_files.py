@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from alertscope.workspace import shuffle_width
+from alertscope.workspace import spread_if_small
 from alertscope.functions.text import decode_lenient, decode_strict, normalise_line_ends
 
 DEFAULT_LANDING_ROOT = "/landing/alerts/"
@@ -54,10 +54,11 @@ def read_folder(spark: SparkSession, folder: str, ingested_at_col: str = "modifi
 def inbox_files(listing: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
     """Top-level ``.txt`` files, one row per distinct (path, ingested_at)."""
     inbox = listing.filter(F.col("path").rlike(folder_pattern(root, "")))
-    # Exact copies share (path, ingested_at). Hash-partitioning on that key with
-    # the session's shuffle width both removes them and spreads the
-    # regex-heavy parsing that follows over all tasks.
-    return inbox.repartition(shuffle_width(listing), "path", "ingested_at").dropDuplicates(["path", "ingested_at"])
+    # Exact copies share (path, ingested_at). The dedup aggregates map-side
+    # first, so even a group of copies holding much of the table collapses
+    # before the shuffle; a small input is then spread over all cores for the
+    # regex-heavy parsing that follows.
+    return spread_if_small(inbox.dropDuplicates(["path", "ingested_at"]), listing)
 
 
 def with_file_fields(df: DataFrame) -> DataFrame:
@@ -67,9 +68,9 @@ def with_file_fields(df: DataFrame) -> DataFrame:
     )
 
 
-def scan_alert_files(listing: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
-    """Inbox files decoded to mail text with LF line ends; text is null for invalid UTF-8."""
-    return with_file_fields(inbox_files(listing, root)).select(
+def decode_inbox(inbox: DataFrame) -> DataFrame:
+    """Deduplicated inbox rows decoded to mail text (null for invalid UTF-8), LF line ends."""
+    return with_file_fields(inbox).select(
         "path",
         "ingested_at",
         "file_name",
@@ -78,10 +79,10 @@ def scan_alert_files(listing: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> Da
     )
 
 
-def quarantine_unreadable(listing: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
-    """Every inbox file with its disposition: 'accepted' (valid UTF-8) or 'failed'."""
+def dispositions(inbox: DataFrame) -> DataFrame:
+    """Deduplicated inbox rows with disposition 'accepted' (valid UTF-8) or 'failed'."""
     valid = F.is_valid_utf8(F.col("content").cast("string"))
-    return inbox_files(listing, root).select(
+    return inbox.select(
         "path",
         "ingested_at",
         F.when(valid, F.lit("accepted")).otherwise(F.lit("failed")).alias("disposition"),
@@ -91,6 +92,16 @@ def quarantine_unreadable(listing: DataFrame, root: str = DEFAULT_LANDING_ROOT)
     )
 
 
+def scan_alert_files(listing: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
+    """Inbox files decoded to mail text with LF line ends; text is null for invalid UTF-8."""
+    return decode_inbox(inbox_files(listing, root))
+
+
+def quarantine_unreadable(listing: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
+    """Every inbox file with its disposition: 'accepted' (valid UTF-8) or 'failed'."""
+    return dispositions(inbox_files(listing, root))
+
+
 def write_quarantine(dispositions: DataFrame, location: str) -> None:
     """Record failed files with their reason under ``location`` (append)."""
     (

@@ -147,3 +147,49 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back: one job, and the lineage is cut."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def input_bytes(df: DataFrame) -> int | None:
+    """Total size of the files ``df`` reads, or None when it cannot be listed."""
+    try:
+        paths = df.inputFiles()
+    except Exception:  # not a file-based plan (for example a stream's micro-batch)
+        return None
+    if not paths:
+        return None
+    total = 0
+    try:
+        for path in paths:
+            fs, hpath = _fs(df.sparkSession, path)
+            total += fs.getFileStatus(hpath).getLen()
+    except Exception:  # a listed name that does not resolve (for example URL-encoded) leaves the size unknown
+        return None
+    return total
+
+
+def spread_if_small(df: DataFrame, source: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cores when its input is small.
+
+    After a shuffle, adaptive execution merges small partitions, so a small
+    input ends up in a few tasks before CPU-heavy parsing. When the input is
+    below one advisory partition per core, one more (cheap) round-robin
+    shuffle restores parallelism; larger inputs keep their many partitions
+    and pay nothing. A source whose size cannot be listed is spread too.
+    """
+    size = input_bytes(source)
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    advisory = df.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB")
+    advisory_bytes = _parse_bytes(advisory)
+    # A stream's micro-batch cannot be sized up front; it is bounded by the
+    # trigger, so spreading it is cheap.
+    if size is None or size < advisory_bytes * parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
+def _parse_bytes(text: str) -> int:
+    units = {"b": 1, "k": 1024, "kb": 1024, "m": 1024**2, "mb": 1024**2, "g": 1024**3, "gb": 1024**3}
+    t = text.strip().lower()
+    number = "".join(ch for ch in t if ch.isdigit() or ch == ".")
+    unit = t[len(number):].strip() or "b"
+    return int(float(number) * units.get(unit, 1))
