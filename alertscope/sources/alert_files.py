@@ -51,6 +51,14 @@ def read_folder(spark: SparkSession, folder: str, ingested_at_col: str = "modifi
     )
 
 
+def inbox_rows(listing: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
+    """Top-level ``.txt`` files of the landing folder, repeats not removed.
+
+    For a stream whose repeats were already dropped by a stateful dedup.
+    """
+    return listing.filter(F.col("path").rlike(folder_pattern(root, "")))
+
+
 def inbox_files(listing: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
     """Top-level ``.txt`` files, one row per distinct (path, ingested_at)."""
     inbox = listing.filter(F.col("path").rlike(folder_pattern(root, "")))
