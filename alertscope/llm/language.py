@@ -168,6 +168,22 @@ def language_parser(samples: tuple[tuple[str, str], ...]) -> LanguageParser:
     return LanguageParser(samples)
 
 
+def _predicted(batches: Iterator[pa.RecordBatch], samples: dict[str, str], text: str) -> Iterator[tuple[pa.RecordBatch, list[str], list[float]]]:
+    """The rows in portions, each with its predictions."""
+    parser = language_parser(tuple(sorted(samples.items())))
+    for batch in batches:
+        texts = batch.column(text)
+        at = 0
+        while at < batch.num_rows:
+            end, characters = at, 0
+            while end < batch.num_rows and characters < BATCH_CHARACTERS:
+                characters += len(texts[end].as_py() or "") + BLOCK
+                end += 1
+            part = batch.slice(at, end - at)
+            yield part, *parser.predict(part.column(text).to_pylist())
+            at = end
+
+
 def identify_language(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
     """``docs`` rows as (doc_id, lang_pred, score).
 
@@ -176,26 +192,31 @@ def identify_language(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
     learned, are ``und`` with score 0; equal costs go to the first language by
     name.
     """
-    learned = tuple(sorted(samples.items()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parser = language_parser(learned)
-        for batch in batches:
-            at = 0
-            while at < batch.num_rows:
-                end, characters = at, 0
-                while end < batch.num_rows and characters < BATCH_CHARACTERS:
-                    characters += len(batch.column(1)[end].as_py() or "") + BLOCK
-                    end += 1
-                part = batch.slice(at, end - at)
-                langs, scores = parser.predict(part.column(1).to_pylist())
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
-                at = end
+        for part, langs, scores in _predicted(batches, samples, "text"):
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return rows.mapInArrow(run, "doc_id bigint, lang_pred string, score double")
 
 
+def documents_in_known_languages(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose text has a language.
+
+    Only ``und`` texts go: null ones and those without a letter. Where no
+    language was learned nothing can be told, and all rows stay.
+    """
+    if not samples:
+        return docs
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, langs, _ in _predicted(batches, samples, "text"):
+            yield part.filter(pa.array([lang != UNDETERMINED for lang in langs], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id"):
     """The quarter of the documents that no sample may come from."""
     return F.crc32(F.col(doc_id).cast("string")) % 4 == 2
