@@ -5,7 +5,8 @@ The join narrows the work in steps that lose no link.
 1. A document can only link if enough of its shingles occur elsewhere. Tasks
    send the shingles of a fixed part of the hash space, packed and each once
    per task, to be counted; documents with too many unshared ones are done.
-2. The remaining texts are reduced to distinct shingle sets. Linked sets share
+2. The remaining texts are reduced to distinct shingle sets, and all of their
+   shingles are counted in the same way. Linked sets share
    one of their rarest shingles, so connecting sets by those gives candidate
    groups that no link leaves.
 3. Each candidate group is searched by T-occurrence (DivideSkip): the short
@@ -16,7 +17,7 @@ The join narrows the work in steps that lose no link.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from math import ceil
 
@@ -65,14 +66,19 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | No
         yield ids, texts
 
 
-def _counted(shingles: np.ndarray) -> np.ndarray:
-    return shingles[shingles < np.uint64(2**64 // COUNTED_SHARE)]
+def _counted(shingles: np.ndarray, share: int = COUNTED_SHARE) -> np.ndarray:
+    """The shingles in the first of ``share`` equal parts of the hash space."""
+    return shingles[shingles <= np.uint64(2**64 // share - 1)]
 
 
-def shingle_counts(docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
-    """(doc_id, n_shingles, may_link) for each row of (doc_id, text)."""
-    buckets = min(MOST_BUCKETS, 4 * shuffle_width(docs))
-    step = 2**64 // COUNTED_SHARE // buckets + 1
+def shingle_counts(rows: DataFrame, as_sets: Callable[[list[bytes]], list[np.ndarray]], similarity: Fraction, share: int) -> DataFrame:
+    """(doc_id, n_shingles, may_link) for each row of (id, content), whose content ``as_sets`` turns into shingles.
+
+    A set may link if few enough of its shingles, of one in ``share`` by hash,
+    occur in no other row.
+    """
+    buckets = min(MOST_BUCKETS, 4 * shuffle_width(rows))
+    step = 2**64 // share // buckets + 1
     shift = np.uint64(max(0, step.bit_length() - 32))
 
     def pack(unit: int, ids: list[int | None], sizes: list[int], counted: list[np.ndarray]) -> pa.RecordBatch:
@@ -94,10 +100,10 @@ def shingle_counts(docs: DataFrame, words: int, similarity: Fraction) -> DataFra
         unit, gathered = TaskContext.get().partitionId() << 32, 0
         ids, sizes, counted = [], [], []
         for some, texts in _portions(batches):
-            sets = shingle_sets(texts, words)
+            sets = as_sets(texts)
             ids += some
             sizes += [len(s) for s in sets]
-            counted += [_counted(s).copy() for s in sets]
+            counted += [_counted(s, share).copy() for s in sets]
             gathered += sum(map(len, texts))
             if gathered >= UNIT_BYTES or len(ids) > UNIT_DOCUMENTS:
                 yield pack(unit, ids, sizes, counted)
@@ -127,13 +133,17 @@ def shingle_counts(docs: DataFrame, words: int, similarity: Fraction) -> DataFra
         doc_id[ids == NO_ID] = pd.NA
         return pd.DataFrame({"doc_id": doc_id, "n_shingles": sizes, "may_link": may_link})
 
-    sent = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary")).mapInArrow(
+    sent = rows.mapInArrow(
         send, "bucket int, unit bigint, single binary, owner binary, shared binary, docs binary"
     )
     counted = sent.groupBy("bucket").applyInPandas(count, "unit bigint, alone binary, docs binary")
     return counted.groupBy("unit").applyInPandas(decide, "doc_id bigint, n_shingles bigint, may_link boolean")
 
 
+def stored_sets(contents: list[bytes]) -> list[np.ndarray]:
+    return [np.frombuffer(c, dtype=np.uint64) for c in contents]
+
+
 def needed_overlap(size: int, other: int, similarity: Fraction) -> int:
     """Least common shingles of two linked sets of these sizes."""
     return ceil(similarity * (size + other) / (1 + similarity))
@@ -204,7 +214,8 @@ def linked_documents(docs: DataFrame, words: int = 5, similarity: Fraction = Fra
     shingles and link with nothing. Rows that share an id share its links.
     """
     spark, work = docs.sparkSession, job_dir(docs.sparkSession, "linked")
-    counts = materialize(shingle_counts(docs, words, similarity), f"{work}/counts")
+    contents = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text"))
+    counts = materialize(shingle_counts(contents, lambda texts: shingle_sets(texts, words), similarity, COUNTED_SHARE), f"{work}/counts")
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in _portions(batches):
@@ -218,15 +229,16 @@ def linked_documents(docs: DataFrame, words: int = 5, similarity: Fraction = Fra
             )
 
     able = counts.where("may_link and doc_id is not null").select("doc_id").distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text")).join(able, "doc_id")
-    sets = texts.mapInArrow(to_sets, "doc_id bigint, shingles binary, n_first int, prefix array<bigint>")
+    sets = contents.join(able, "doc_id").mapInArrow(to_sets, "doc_id bigint, shingles binary, n_first int, prefix array<bigint>")
     sets = materialize(sets.withColumn("set_hash", F.md5("shingles")), f"{work}/sets")
     same = sets.groupBy("set_hash").agg(F.min("doc_id").alias("node"))
     members = sets.select("doc_id", "set_hash").join(same, "set_hash").select("doc_id", "node")
-    distinct_sets = materialize(
-        sets.join(same.select("node", "set_hash"), "set_hash").where("doc_id = node").dropDuplicates(["node"]).select("node", "shingles", "n_first", "prefix"),
-        f"{work}/distinct",
+    different = materialize(
+        sets.join(same, "set_hash").where("doc_id = node").dropDuplicates(["node"]).select("node", "shingles", "n_first", "prefix"), f"{work}/different"
     )
+    # now that unlike texts are gone, count all shingles of the sets that are left
+    left = shingle_counts(different.select("node", "shingles"), stored_sets, similarity, 1).where("may_link").select(F.col("doc_id").alias("node"))
+    distinct_sets = materialize(different.join(left, "node"), f"{work}/distinct")
 
     def search(parts: DataFrame) -> DataFrame:
         rows = parts.select("component", "part", "node", "known", "shingles")
