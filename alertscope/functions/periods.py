@@ -139,3 +139,8 @@ def utc_text(ts: Column) -> Column:
         F.floor((sod % 3600) / 60).cast("int"),
         (sod % 60).cast("int"),
     )
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

@@ -15,18 +15,14 @@ from alertscope.operators.ranking import global_rank
 from alertscope.sources.alert_files import scan_alert_files
 from alertscope.sources.stored import ALERT_COLUMNS
 
-MAX_KNOWN_OPERATIONS = 1000
-
 
 def known_operation_names(known_operations: DataFrame) -> list[str]:
     """Names for the last-resort name rule, in rank order.
 
-    This is a small configuration table; its size is checked before it is
-    brought to the driver to build the rule.
+    This configuration table comes to the driver, which builds one pattern of
+    all names.
     """
-    rows = known_operations.orderBy("rank", "name").select("name").limit(MAX_KNOWN_OPERATIONS + 1).collect()
-    if len(rows) > MAX_KNOWN_OPERATIONS:
-        raise ValueError(f"known_operations holds more than {MAX_KNOWN_OPERATIONS} names")
+    rows = known_operations.orderBy("rank", "name").select("name").collect()
     return [r["name"] for r in rows if r["name"]]
 
 
@@ -94,7 +90,7 @@ def alerts_in_period(alerts: DataFrame, start: Column, end: Column) -> DataFrame
     """Alerts with start <= alert_timestamp <= end, ranked by operation, time and file name."""
     cond = in_range(F.col("alert_timestamp"), start, end)
     if "alert_date" in alerts.columns:
-        cond = cond & (F.col("alert_date") >= F.to_date(start)) & (F.col("alert_date") <= F.to_date(end))
+        cond = cond & (F.col("alert_date") >= periods.utc_date(start)) & (F.col("alert_date") <= periods.utc_date(end))
     hour = F.floor(F.unix_seconds("alert_timestamp") / 3600)
     return global_rank(
         alerts.filter(cond),

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertscope.functions import periods
 from alertscope import workspace
 from alertscope.operators import aggregate as agg
 from alertscope.operators.alerts import active_alerts, known_operation_names, parse_inbox, upsert_alerts, with_calendar_period
@@ -55,7 +56,7 @@ class AlertInputs:
             "alerts",
             self._signature("alert_files", "known_operations", "stored_alerts"),
             lambda: upsert_alerts(self.stored_alerts(), self.parsed_inbox()).withColumn(
-                "alert_date", F.to_date(F.col("alert_timestamp"))
+                "alert_date", periods.utc_date(F.col("alert_timestamp"))
             ),
             partition_by=("alert_date", "file_name"),
         )

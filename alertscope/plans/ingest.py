@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertscope import workspace
-from alertscope.functions import extract
+from alertscope.functions import extract, periods
 from alertscope.operators.alerts import upsert_alerts
 from alertscope.plans.catalog import AlertInputs
 from alertscope.sources import alert_files as files
@@ -119,7 +119,7 @@ def run_ingest(inputs: AlertInputs, table_root: str, quarantine_location: str, p
     base = spark.read.parquet(previous[-1]).drop("alert_date") if previous else inputs.stored_alerts()
     merged = upsert_alerts(base, parsed)
     target = workspace.next_snapshot(spark, table_root)
-    workspace.write_by_date(merged.withColumn("alert_date", F.to_date("alert_timestamp")), "alert_date", "file_name", target)
+    workspace.write_by_date(merged.withColumn("alert_date", periods.utc_date(F.col("alert_timestamp"))), "alert_date", "file_name", target)
     return spark.read.parquet(target)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alertscope.workspace import spread_if_small
+from alertscope.functions import periods
 from alertscope.functions.text import decode_lenient, decode_strict, normalise_line_ends
 
 DEFAULT_LANDING_ROOT = "/landing/alerts/"
@@ -114,7 +115,7 @@ def write_quarantine(dispositions: DataFrame, location: str) -> None:
     """Record failed files with their reason under ``location`` (append)."""
     (
         dispositions.filter(F.col("disposition") == "failed")
-        .withColumn("quarantined_date", F.to_date(F.timestamp_seconds(F.unix_seconds("ingested_at"))))
+        .withColumn("quarantined_date", periods.utc_date(F.col("ingested_at")))
         .write.mode("append")
         .partitionBy("quarantined_date")
         .parquet(location)

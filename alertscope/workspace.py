@@ -63,7 +63,13 @@ def input_signature(spark: SparkSession, base_dir: str, names: tuple[str, ...])
     return h.hexdigest()[:20]
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished."""
     fs, hpath = _fs(spark, path.rstrip("/") + "/_SUCCESS")
     return bool(fs.exists(hpath))
 
@@ -74,7 +80,7 @@ def derived_table(spark: SparkSession, name: str, signature: str, build, partiti
     ``partition_by`` is (date column, key column) for a date-partitioned table.
     """
     path = f"{work_dir(spark)}/derived/{name}-{signature}"
-    if not _committed(spark, path):
+    if not is_committed(spark, path):
         if partition_by:
             write_by_date(build(), partition_by[0], partition_by[1], path)
         else:

@@ -82,3 +82,16 @@ def test_case(parsed, idx):
     got = parsed[idx]
     for field, value in expected.items():
         assert got[field] == value, (text, field, got[field], value)
+
+
+def test_a_mail_of_many_lines_is_parsed(spark):
+    text = "[P1] Warn: slow cart\n" + "frame of a stack trace\n" * 100_000 + "\nGraphQL: loadQuote"
+    row = parse_alerts(spark.createDataFrame([(text,)], "text string"), KNOWN).first()
+    assert row["operation"] == "loadQuote"
+    assert row["subject"].startswith("[P1] Warn: slow cart frame of a stack trace")
+
+
+def test_many_known_names_keep_their_order(spark):
+    names = [f"call{k}" for k in range(3000)]
+    df = spark.createDataFrame([("Alert: call2999 then CALL17",), ("Alert\n call5x call6",), ("call7",)], "text string")
+    assert [r["operation"] for r in parse_alerts(df, names).select("operation").collect()] == ["CALL17", "call6", "Unknown"]

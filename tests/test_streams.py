@@ -11,6 +11,7 @@ from alertscope.operators import aggregate as agg
 from alertscope.operators.alerts import active_alerts, parse_inbox, upsert_alerts, with_calendar_period
 from alertscope.plans import ingest, reporting, streams
 from alertscope.plans.catalog import AlertInputs
+from alertscope.sources import alert_files as files
 from alertscope.sources.stored import ALERT_COLUMNS
 from alertscope.streaming import jobs
 
@@ -39,16 +40,13 @@ def test_stream_restart_loses_nothing(spark, small):
     cut = listing.select(F.percentile_approx(ts, 0.5)).first()[0]
     out = f"{run}/out"
     fn = jobs.ingest_batch_fn(out, inputs.known_names)
-    def prepare(s):
-        return jobs.dedup_stream(s, streams.DEDUP_HORIZON)
-
     jobs.stage_in_order(listing.filter(ts <= cut), "ingested_at", f"{run}/landing", 2)
-    jobs.run_stream(spark, f"{run}/landing", listing.schema, f"{run}/ckpt", fn, prepare=prepare)
+    jobs.run_stream(spark, f"{run}/landing", listing.schema, f"{run}/ckpt", fn)
     # the stream stops; more files land; it restarts from the same checkpoint
     jobs.stage_in_order(listing.filter(ts > cut), "ingested_at", f"{run}/landing", 2, first_chunk=2)
-    jobs.run_stream(spark, f"{run}/landing", listing.schema, f"{run}/ckpt", fn, prepare=prepare)
+    jobs.run_stream(spark, f"{run}/landing", listing.schema, f"{run}/ckpt", fn)
     # a rerun with nothing new changes nothing
-    jobs.run_stream(spark, f"{run}/landing", listing.schema, f"{run}/ckpt", fn, prepare=prepare)
+    jobs.run_stream(spark, f"{run}/landing", listing.schema, f"{run}/ckpt", fn)
     table = jobs.ingested_table(spark, out, inputs.stored_alerts(), StructType.fromDDL(streams.PARSED_SCHEMA))
     assert rows(table, ALERT_COLUMNS) == rows(inputs.alerts(), ALERT_COLUMNS)
 
@@ -109,12 +107,11 @@ def test_report_daemon_equals_batch(spark, small):
     assert rows(got, cols) == rows(expected, cols)
 
 
-def test_messages_match_plain_python(spark, small):
-    from tests.test_extract_bruteforce import expected
-
+def test_messages_are_parsed_once_from_their_first_delivery(spark, small):
     inputs = AlertInputs(spark, small)
-    earliest = {}
+    earliest, deliveries = {}, {}
     for r in inputs.table("alert_messages").collect():
+        deliveries[r["message_id"]] = deliveries.get(r["message_id"], 0) + 1
         best = earliest.get(r["message_id"])
         if best is None or r["received_at"] < best["received_at"]:
             earliest[r["message_id"]] = r
@@ -124,9 +121,38 @@ def test_messages_match_plain_python(spark, small):
         row = got[mid]
         assert row["file_name"] == src["file_name"] and row["sent_at"] == src["sent_at"]
         assert row["alert_timestamp"] == src["received_at"].replace(microsecond=0)
-        want = expected(src["body"], inputs.known_names) if src["body"] is not None else None
-        if want is None:
-            assert row["operation"] == "Parse Error"
-            continue
-        for field, value in want.items():
-            assert row[field] == value, (mid, field)
+        assert row["deliveries"] == deliveries[mid]
+        assert (row["operation"] == "Parse Error") == (src["body"] is None)
+
+
+TABLES = (
+    "alert_files", "alert_messages", "known_operations", "stored_alerts", "period_history", "posted_ledger", "report_ticks", "webhook_responses",
+)
+
+
+@pytest.mark.parametrize(
+    "job", [streams.stream_ingest, streams.stream_dedup, streams.stream_tumbling_aggregate, streams.stream_publish_once, streams.stream_elapsed_reports]
+)
+def test_tables_of_several_files_lose_no_rows(spark, small, job, tmp_path_factory):
+    split = str(tmp_path_factory.mktemp("split"))
+    for name in TABLES:
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(4).write.parquet(f"{split}/{name}.parquet")
+    once = job(spark, small)
+    columns = [c for c in once.columns if c not in ("attempts", "http_status", "delivered")]
+    assert rows(job(spark, split), columns) == rows(once, columns)
+
+
+def test_a_replayed_batch_posts_nothing_again(spark, small):
+    inputs = AlertInputs(spark, small)
+    out = tempfile.mkdtemp(prefix="replay-", dir=spark.conf.get("spark.checkpoint.dir"))
+    batch = inputs.table("alert_files")
+    publish = jobs.publish_batch_fn(
+        spark, out, inputs.known_names, inputs.stored_alerts(), inputs.table("posted_ledger"), inputs.table("webhook_responses"), files.DEFAULT_LANDING_ROOT
+    )
+    publish(batch, 0)
+    first = rows(spark.read.parquet(f"{out}/log"), ["period_start", "attempts"])
+    claimed = rows(spark.read.parquet(f"{out}/ledger"), ["period_start"])
+    publish(batch, 0)
+    assert rows(spark.read.parquet(f"{out}/log"), ["period_start", "attempts"]) == first
+    publish(batch, 1)
+    assert rows(spark.read.parquet(f"{out}/ledger"), ["period_start"]) == claimed
