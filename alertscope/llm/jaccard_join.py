@@ -5,10 +5,10 @@ The join narrows the work in steps that lose no link.
 1. A document can only link if enough of its shingles occur elsewhere. Tasks
    send the shingles of a fixed part of the hash space, packed and each once
    per task, to be counted; documents with too many unshared ones are done.
-2. The remaining texts are reduced to distinct shingle sets, and all of their
-   shingles are counted in the same way. Linked sets share
-   one of their rarest shingles, so connecting sets by those gives candidate
-   groups that no link leaves.
+2. One text of each remaining distinct shingle set is fetched, and all shingles
+   of these are counted in the same way. Linked sets share one of their rarest
+   shingles, so connecting sets by those gives candidate groups that no link
+   leaves.
 3. Each candidate group is searched by T-occurrence (DivideSkip): the short
    inverted lists of a set's shingles are merged and counted, and what occurs
    often enough is looked up in the long ones by binary search. Sets that are
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from hashlib import md5
 from math import ceil
 
 import numpy as np
@@ -45,6 +46,8 @@ COUNTED_SHARE = 4
 BLOCK_SETS = 1_000
 #: Sets of a dealt group that all its tasks hold, to connect their results.
 PIVOTS = 16
+#: 64-bit words of the bitmap that tells which ids may be wanted; it bounds what is broadcast.
+BITMAP_WORDS = 2**20
 
 SENT = pa.schema([("bucket", pa.int32()), ("unit", pa.int64()), *((n, pa.binary()) for n in ("single", "owner", "shared", "docs"))])
 #: Stands for a null id in packed rows.
@@ -72,16 +75,16 @@ def _counted(shingles: np.ndarray, share: int = COUNTED_SHARE) -> np.ndarray:
 
 
 def shingle_counts(rows: DataFrame, as_sets: Callable[[list[bytes]], list[np.ndarray]], similarity: Fraction, share: int) -> DataFrame:
-    """(doc_id, n_shingles, may_link) for each row of (id, content), whose content ``as_sets`` turns into shingles.
+    """(doc_id, n_shingles, set_hash, may_link) for each row of (id, content), whose content ``as_sets`` turns into shingles.
 
-    A set may link if few enough of its shingles, of one in ``share`` by hash,
+    Equal sets have the same 128-bit ``set_hash``. A set may link if few enough of its shingles, of one in ``share`` by hash,
     occur in no other row.
     """
     buckets = min(MOST_BUCKETS, 4 * shuffle_width(rows))
     step = 2**64 // share // buckets + 1
     shift = np.uint64(max(0, step.bit_length() - 32))
 
-    def pack(unit: int, ids: list[int | None], sizes: list[int], counted: list[np.ndarray]) -> pa.RecordBatch:
+    def pack(unit: int, ids: list[int | None], sizes: list[int], hashes: list[bytes], counted: list[np.ndarray]) -> pa.RecordBatch:
         owner = np.repeat(np.arange(len(ids), dtype=np.uint16), [len(s) for s in counted])
         found, first, times = np.unique(np.concatenate(counted), return_index=True, return_counts=True)
         bucket, within = found // np.uint64(step), (found % np.uint64(step) >> shift).astype(np.uint32)
@@ -93,24 +96,25 @@ def shingle_counts(rows: DataFrame, as_sets: Callable[[list[bytes]], list[np.nda
             kept = values[keep]
             columns.append(pa.array([kept[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary()))
         known = np.array([NO_ID if i is None else i for i in ids], dtype=np.int64)
-        listed = [known.tobytes() + np.array(sizes, dtype=np.int64).tobytes()] + [None] * (buckets - 1)
+        listed = [known.tobytes() + np.array(sizes, dtype=np.int64).tobytes() + b"".join(hashes)] + [None] * (buckets - 1)
         return pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), pa.array([unit] * buckets, pa.int64()), *columns, pa.array(listed, pa.binary())], schema=SENT)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unit, gathered = TaskContext.get().partitionId() << 32, 0
-        ids, sizes, counted = [], [], []
+        ids, sizes, hashes, counted = [], [], [], []
         for some, texts in _portions(batches):
             sets = as_sets(texts)
             ids += some
             sizes += [len(s) for s in sets]
+            hashes += [md5(s).digest() for s in sets]
             counted += [_counted(s, share).copy() for s in sets]
             gathered += sum(map(len, texts))
             if gathered >= UNIT_BYTES or len(ids) > UNIT_DOCUMENTS:
-                yield pack(unit, ids, sizes, counted)
+                yield pack(unit, ids, sizes, hashes, counted)
                 unit, gathered = unit + 1, 0
-                ids, sizes, counted = [], [], []
+                ids, sizes, hashes, counted = [], [], [], []
         if ids:
-            yield pack(unit, ids, sizes, counted)
+            yield pack(unit, ids, sizes, hashes, counted)
 
     def count(bucket: pd.DataFrame) -> pd.DataFrame:
         """Per unit: the owner of each single shingle that no other unit has."""
@@ -124,26 +128,41 @@ def shingle_counts(rows: DataFrame, as_sets: Callable[[list[bytes]], list[np.nda
         return pd.DataFrame({"unit": bucket["unit"], "alone": alone, "docs": bucket["docs"]})
 
     def decide(unit: pd.DataFrame) -> pd.DataFrame:
-        listed = np.frombuffer(next(x for x in unit["docs"] if x is not None), dtype=np.int64)
-        ids, sizes = listed[: len(listed) // 2], listed[len(listed) // 2 :]
+        listed = next(x for x in unit["docs"] if x is not None)
+        n = len(listed) // 32  # 8 bytes each of id and size, 16 of hash
+        ids, sizes = np.frombuffer(listed, dtype=np.int64, count=2 * n).reshape(2, n)
+        hashes = [listed[k : k + 16] for k in range(16 * n, 32 * n, 16)]
         alone = np.bincount(np.frombuffer(b"".join(unit["alone"]), dtype=np.uint16), minlength=len(ids))
         # of a linked set, at most the share 1 - similarity is outside the other one
         may_link = (alone * similarity.denominator <= sizes * (similarity.denominator - similarity.numerator)) & (sizes > 0)
         doc_id = pd.array(ids, dtype="Int64")
         doc_id[ids == NO_ID] = pd.NA
-        return pd.DataFrame({"doc_id": doc_id, "n_shingles": sizes, "may_link": may_link})
+        return pd.DataFrame({"doc_id": doc_id, "n_shingles": sizes, "set_hash": hashes, "may_link": may_link})
 
     sent = rows.mapInArrow(
         send, "bucket int, unit bigint, single binary, owner binary, shared binary, docs binary"
     )
     counted = sent.groupBy("bucket").applyInPandas(count, "unit bigint, alone binary, docs binary")
-    return counted.groupBy("unit").applyInPandas(decide, "doc_id bigint, n_shingles bigint, may_link boolean")
+    return counted.groupBy("unit").applyInPandas(decide, "doc_id bigint, n_shingles bigint, set_hash binary, may_link boolean")
 
 
 def stored_sets(contents: list[bytes]) -> list[np.ndarray]:
     return [np.frombuffer(c, dtype=np.uint64) for c in contents]
 
 
+def rows_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The distinct ``rows`` whose ``doc_id`` is in ``ids``.
+
+    A bitmap of hashed ids, of bounded size however many ids there are, drops
+    most other rows before the join, so that their texts are not shuffled.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(64 * BITMAP_WORDS))
+    placed = ids.select(F.shiftrightunsigned(place, 6).alias("word"), (place % 64).cast("int").alias("bit"))
+    bitmap = placed.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    likely = rows.withColumn("word", F.shiftrightunsigned(place, 6)).join(F.broadcast(bitmap), "word")
+    return likely.where(F.getbit("bits", (place % 64).cast("int")) == 1).select(rows.columns).join(ids, "doc_id").distinct()
+
+
 def needed_overlap(size: int, other: int, similarity: Fraction) -> int:
     """Least common shingles of two linked sets of these sizes."""
     return ceil(similarity * (size + other) / (1 + similarity))
@@ -225,19 +244,16 @@ def linked_documents(docs: DataFrame, words: int = 5, similarity: Fraction = Fra
             prefix = [s[: max(len(_counted(s)), n)].view(np.int64) for s, n in zip(sets, first)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(first, pa.int32()), pa.array(prefix, pa.list_(pa.int64()))],
-                ["doc_id", "shingles", "n_first", "prefix"],
+                ["node", "shingles", "n_first", "prefix"],
             )
 
-    able = counts.where("may_link and doc_id is not null").select("doc_id").distinct()
-    sets = contents.join(able, "doc_id").mapInArrow(to_sets, "doc_id bigint, shingles binary, n_first int, prefix array<bigint>")
-    sets = materialize(sets.withColumn("set_hash", F.md5("shingles")), f"{work}/sets")
-    same = sets.groupBy("set_hash").agg(F.min("doc_id").alias("node"))
-    members = sets.select("doc_id", "set_hash").join(same, "set_hash").select("doc_id", "node")
-    different = materialize(
-        sets.join(same, "set_hash").where("doc_id = node").dropDuplicates(["node"]).select("node", "shingles", "n_first", "prefix"), f"{work}/different"
-    )
+    able = counts.where("may_link and doc_id is not null").select("doc_id", "set_hash")
+    same = able.groupBy("set_hash").agg(F.min("doc_id").alias("node"))
+    members = able.join(same, "set_hash").select("doc_id", "node")
+    texts = rows_of(contents, same.select(F.col("node").alias("doc_id")).distinct())
+    different = materialize(texts.mapInArrow(to_sets, "node bigint, shingles binary, n_first int, prefix array<bigint>"), f"{work}/different")
     # now that unlike texts are gone, count all shingles of the sets that are left
-    left = shingle_counts(different.select("node", "shingles"), stored_sets, similarity, 1).where("may_link").select(F.col("doc_id").alias("node"))
+    left = shingle_counts(different.select("node", "shingles"), stored_sets, similarity, 1).where("may_link").select(F.col("doc_id").alias("node")).distinct()
     distinct_sets = materialize(different.join(left, "node"), f"{work}/distinct")
 
     def search(parts: DataFrame) -> DataFrame:
@@ -283,7 +299,7 @@ def linked_documents(docs: DataFrame, words: int = 5, similarity: Fraction = Fra
     result = members.join(linked.withColumnRenamed("component", "component_id"), members.node == linked.node, "left").select(
         "doc_id", F.coalesce("component_id", members.node).alias("component_id")
     )
-    return counts.join(result.distinct(), "doc_id", "left").select(
+    return counts.join(result.groupBy("doc_id").agg(F.min("component_id").alias("component_id")), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
