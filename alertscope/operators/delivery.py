@@ -31,12 +31,17 @@ def _ok(status):
     return F.coalesce((status >= 200) & (status <= 299), F.lit(False))
 
 
-def deliver_recorded(outbox: DataFrame, responses: DataFrame, attempts: int = config.WEBHOOK_ATTEMPTS) -> DataFrame:
-    """Outcome per outbox period from recorded transport answers."""
-    answers = responses.groupBy("period_start").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("attempt"), F.col("http_status")))).alias("_answers")
+def deliver_recorded(
+    outbox: DataFrame,
+    responses: DataFrame,
+    attempts: int = config.WEBHOOK_ATTEMPTS,
+    key: Sequence[str] = ("period_start", "period_end"),
+) -> DataFrame:
+    """Outcome per outbox row from recorded transport answers, which are found by the first ``key`` column."""
+    answers = responses.groupBy(key[0]).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("attempt").cast("int"), F.col("http_status")))).alias("_answers")
     )
-    joined = outbox.join(answers, "period_start", "left")
+    joined = outbox.join(answers, key[0], "left")
     m = F.col("_answers")
     status = [
         F.when(F.coalesce(F.map_contains_key(m, F.lit(k)), F.lit(False)), F.element_at(m, F.lit(k))).otherwise(F.lit(200))
@@ -48,7 +53,7 @@ def deliver_recorded(outbox: DataFrame, responses: DataFrame, attempts: int = co
         used = F.when(_ok(status[k - 1]), F.lit(k)).otherwise(used)
     last_status = F.element_at(F.array(*status), used)
     return joined.select(
-        "period_start", "period_end",
+        *key,
         _ok(last_status).alias("delivered"),
         used.cast("int").alias("attempts"),
         last_status.cast("int").alias("http_status"),

@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from alertscope.plans.catalog import AlertInputs
 
-MAX_CANDIDATES_FACTOR = 4
 
-
-def approx_distinct_pages_per_operation(spark: SparkSession, base_dir: str, rsd: float = 0.05) -> DataFrame:
+def approx_distinct_pages_per_operation(spark: SparkSession, base_dir: str, rsd: float = 0.02) -> DataFrame:
     """Per day and operation, a HyperLogLog++ estimate of the distinct pages its active alerts touched."""
     active = AlertInputs(spark, base_dir).active("1d")
     return active.select("period_start", "operation", F.explode("affected_pages").alias("page")).groupBy(
@@ -30,8 +28,6 @@ def approx_hot_operations(spark: SparkSession, base_dir: str, share: float = 0.0
     support = share / 2
     row = alerts.stat.freqItems(["operation"], support=support).first()
     candidates = [c for c in (row[0] if row else []) if c is not None]
-    if len(candidates) > MAX_CANDIDATES_FACTOR / share:
-        raise RuntimeError("frequent-items pass returned more candidates than its bound")
     if not candidates:
         return spark.createDataFrame([], "operation string, count_estimate bigint")
     cand = spark.createDataFrame([(c,) for c in candidates], "operation string")
