@@ -12,7 +12,8 @@ The join narrows the work in steps that lose no link.
 3. Each candidate group is searched by T-occurrence (DivideSkip): the short
    inverted lists of a set's shingles are merged and counted, and what occurs
    often enough is looked up in the long ones by binary search. Sets that are
-   already connected need no further comparison.
+   already connected need no further comparison. Large groups are dealt to
+   several tasks; what these leave apart meets again in shares of bounded size.
 """
 
 from __future__ import annotations
@@ -224,6 +225,34 @@ def _link_rows(group: pd.DataFrame, similarity: Fraction) -> pd.DataFrame:
     return pd.DataFrame({"a": nodes[new], "b": nodes[[roots[k] for k in new]]})
 
 
+def _shares(rarest: DataFrame) -> DataFrame:
+    """(share, is_small, node, known): sets to compare with each other, from rows (node, shingle, known, is_other).
+
+    Linked sets have one of their rarest shingles in common, so the sets of
+    each such shingle meet. Those of a frequent one are cut into blocks of
+    about ``BLOCK_SETS``, and each share holds two of these. Shingles with the
+    same sets count once; ``known`` parts are connected already, and two
+    blocks of the largest one (not ``is_other``) need not meet.
+    """
+    mixed = rarest.groupBy("shingle").agg(
+        F.count_if(~F.col("is_other")).alias("n_largest"),
+        F.count_if("is_other").alias("n_others"),
+        F.bit_xor(F.xxhash64("node")).alias("sets"),
+        F.bit_xor(F.xxhash64("node", F.lit(1))).alias("sets_again"),
+        (F.min("known") != F.max("known")).alias("is_mixed"),
+    )
+    lists = mixed.where("is_mixed").groupBy("n_largest", "n_others", "sets", "sets_again").agg(F.min("shingle").alias("shingle"))
+    is_small = (F.col("n_largest") + F.col("n_others") <= BLOCK_SETS // 8).alias("is_small")
+    lists = lists.select("shingle", is_small, *(F.ceil(F.col(n) / BLOCK_SETS).cast("int").alias(b) for n, b in (("n_largest", "first"), ("n_others", "more"))))
+    blocks = F.col("first") + F.col("more")
+    within = F.xxhash64("node", F.lit(2))
+    own = F.when(F.col("is_other"), F.col("first") + F.pmod(within, F.greatest("more", F.lit(1)))).otherwise(F.pmod(within, F.greatest("first", F.lit(1))))
+    meets = F.sequence(F.when(F.col("is_other"), 0).otherwise(F.col("first")), blocks - 1)
+    placed = rarest.join(lists, "shingle").withColumn("own", own.cast("int"))
+    placed = placed.withColumn("other", F.explode(F.when(blocks == 1, F.array("own")).otherwise(F.array_remove(meets, F.col("own")))))
+    return placed.select(F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other")).alias("share"), "is_small", "node", "known")
+
+
 def linked_documents(docs: DataFrame, words: int = 5, similarity: Fraction = Fraction(4, 5)) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of (doc_id, text).
 
@@ -256,9 +285,9 @@ def linked_documents(docs: DataFrame, words: int = 5, similarity: Fraction = Fra
     left = shingle_counts(different.select("node", "shingles"), stored_sets, similarity, 1).where("may_link").select(F.col("doc_id").alias("node")).distinct()
     distinct_sets = materialize(different.join(left, "node"), f"{work}/distinct")
 
-    def search(parts: DataFrame) -> DataFrame:
-        rows = parts.select("component", "part", "node", "known", "shingles")
-        return rows.groupBy("component", "part").applyInPandas(lambda g: _link_rows(g, similarity), "a bigint, b bigint")
+    def search(parts: DataFrame, *by: str) -> DataFrame:
+        rows = parts.select(*by, "node", "known", "shingles")
+        return rows.groupBy(*by).applyInPandas(lambda g: _link_rows(g, similarity), "a bigint, b bigint")
 
     # connect each set to the smallest set with one of the same rarest shingles
     single = distinct_sets.select("node", "n_first", F.explode("prefix").alias("shingle"))
@@ -266,8 +295,9 @@ def linked_documents(docs: DataFrame, words: int = 5, similarity: Fraction = Fra
     counted = (F.col("shingle") >= 0) & (F.col("shingle") < 2**64 // COUNTED_SHARE)
     shared = single.join(lists, "shingle", "left")
     rarity = Window.partitionBy("node").orderBy(F.when(counted, F.coalesce("n", F.lit(1))).otherwise(2**62), "shingle")
-    candidates = shared.withColumn("nth", F.row_number().over(rarity)).where("nth <= n_first and hub is not null and hub != node")
-    groups = connected_components(candidates.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), "candidates")
+    rarest = shared.withColumn("nth", F.row_number().over(rarity)).where("nth <= n_first and hub is not null")
+    candidates = rarest.where("hub != node").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    groups = connected_components(candidates, "candidates")
 
     # large groups are dealt to several tasks, each of which also holds the group's pivots
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
@@ -283,18 +313,30 @@ def linked_documents(docs: DataFrame, words: int = 5, similarity: Fraction = Fra
     dealt = dealt.withColumn("own", own).withColumn(
         "part", F.explode(F.when(F.col("is_pivot") & (F.col("parts") > 1), everywhere).otherwise(F.array("own")))
     )
-    found = search(dealt.withColumn("known", F.col("node")))
+    found = search(dealt.withColumn("known", F.col("node")), "component", "part")
     links = materialize(found, f"{work}/links")
     linked = materialize(connected_components(links, "links"), f"{work}/linked")
 
-    # a dealt group may hold links between its tasks: all but its largest connected part meets every task's share
-    split = dealt.where("parts > 1 and part = own").drop("part", "is_pivot")
+    # a dealt group may hold links between its tasks, but none within a part that is connected already
+    split = dealt.where("parts > 1 and part = own").select("component", "node", "parts", "own")
     split = split.join(linked.withColumnRenamed("component", "known"), "node", "left").withColumn("known", F.coalesce("known", "node"))
-    largest = split.groupBy("component", "known").agg(F.count("*").alias("n")).groupBy("component").agg(F.max_by("known", F.struct("n", "known")).alias("largest"))
-    again = split.join(largest, "component")
-    again = again.withColumn("part", F.explode(F.when(F.col("known") == F.col("largest"), F.array("own")).otherwise(everywhere)))
-    across = materialize(search(again), f"{work}/across")
-    if not across.isEmpty():
+    connected = split.groupBy("component", "known").agg(F.count("*").alias("n"))
+    largest = connected.groupBy("component").agg(F.max_by("known", F.struct("n", "known")).alias("largest"), (F.sum("n") - F.max("n")).alias("others"))
+    split = materialize(split.join(largest, "component").withColumn("is_other", F.col("known") != F.col("largest")), f"{work}/split")
+    across = None
+    if not split.where("is_other").isEmpty():
+        # few sets outside the largest part: every task's share meets them all
+        few = split.where(F.col("others") <= BLOCK_SETS).withColumn("part", F.explode(F.when(F.col("is_other"), everywhere).otherwise(F.array("own"))))
+        across = search(few.join(distinct_sets.select("node", "shingles"), "node"), "component", "part")
+        many = split.where(F.col("others") > BLOCK_SETS).select("node", "known", "is_other")
+        if not many.isEmpty():
+            shares = materialize(_shares(rarest.select("node", "shingle").join(many, "node")), f"{work}/shares")
+            together = 4 * shares.where("is_small").count() // BLOCK_SETS + 1  # tasks for all small shares
+            part = F.when(F.col("is_small"), F.pmod("share", F.lit(together))).otherwise(F.col("share"))
+            meeting = shares.select(part.alias("part"), "node", "known").distinct()
+            across = across.union(search(meeting.join(distinct_sets.select("node", "shingles"), "node"), "part"))
+        across = materialize(across, f"{work}/across")
+    if across is not None and not across.isEmpty():
         linked = connected_components(links.union(across), "all-links")
     result = members.join(linked.withColumnRenamed("component", "component_id"), members.node == linked.node, "left").select(
         "doc_id", F.coalesce("component_id", members.node).alias("component_id")

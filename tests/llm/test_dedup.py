@@ -82,6 +82,25 @@ def test_linked_documents_match_all_pairs(spark, monkeypatch, block):
     assert len(found) == len(rows)
 
 
+def test_pages_of_recurring_passages_meet_in_bounded_tasks(spark, monkeypatch):
+    rng = random.Random(3)
+    passages = [" ".join(f"{rng.choice('abcdefgh')}{rng.randrange(10**6)}" for _ in range(40)) for _ in range(60)]
+    pages = [rng.sample(passages, 5) for _ in range(400)]
+    texts, first = [" ".join(p) for p in pages], {}
+    expected = [first.setdefault(frozenset(p), k) for k, p in enumerate(pages)]  # the order of passages changes few shingles
+    texts += [t + " one more" for t in texts[:40]]
+    search, block = jaccard_join._link_rows, 20
+
+    def bounded(group, similarity):
+        assert len(group) <= 6 * block, f"{len(group)} sets in one task"
+        return search(group, similarity)
+
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", block)
+    monkeypatch.setattr(jaccard_join, "_link_rows", bounded)
+    found = {r["doc_id"]: r["component_id"] for r in linked_documents(frame(spark, list(enumerate(texts))), 4, Fraction(85, 100)).collect()}
+    assert found == dict(enumerate(expected + expected[:40]))
+
+
 def test_repeated_text_matches_brute_force(spark):
     rows, length = corpus(seed=5, groups=6), 100
     seen, expected = set(), {}
