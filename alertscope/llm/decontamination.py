@@ -129,12 +129,22 @@ class ItemIndex:
         key = np.sort(item << 40 | (start + (1 << 39)))
         item = key >> 40
         together = np.searchsorted(key, key + 2 * self.allowed[item], side="right") - np.arange(len(key))
-        chosen = key[together >= self.needed[item]]
-        # of starts within the allowed edits of each other the first stands for all
+        exactly = np.searchsorted(key, key, side="right") - np.searchsorted(key, key)
+        enough = together >= self.needed[item]
+        chosen, exactly = key[enough], exactly[enough]
+        # one start stands for all within half the allowed edits; a longer run of starts, as
+        # periodic text gives, is cut into stretches of that width, each with its best start
         item = chosen >> 40
+        width = self.allowed[item] // 2 + 1
         fresh = np.ones(len(chosen), dtype=bool)
-        fresh[1:] = (item[1:] != item[:-1]) | (np.diff(chosen) > self.allowed[item[1:]] // 2)
-        return np.stack([item[fresh], (chosen[fresh] & ((1 << 40) - 1)) - (1 << 39)], axis=1)
+        fresh[1:] = (item[1:] != item[:-1]) | (np.diff(chosen) >= width[1:])
+        run = np.maximum.accumulate(np.where(fresh, np.arange(len(chosen)), 0))
+        stretch = (chosen - chosen[run]) // width
+        order = np.lexsort((-exactly, stretch, run))
+        best = np.ones(len(chosen), dtype=bool)
+        best[1:] = (np.diff(run[order]) != 0) | (np.diff(stretch[order]) != 0)
+        kept = chosen[order[best]]
+        return np.stack([kept >> 40, (kept & ((1 << 40) - 1)) - (1 << 39)], axis=1)
 
 
 def find_items(docs: DataFrame, items: list[tuple[int, bytes]]) -> DataFrame:
