@@ -31,6 +31,8 @@ BATCH_CHARACTERS = 4_000_000
 
 #: Symbols before those of letters: block padding, and any run of other characters.
 PADDING, GAP = 0, 1
+#: Letters that fit one symbol each. Larger alphabets have so many last and leading symbols instead.
+MOST_SINGLE, LAST, LEADING = 250, 150, 100
 
 
 def language_sample(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, characters: int = SAMPLE_CHARACTERS) -> dict[str, str]:
@@ -88,20 +90,41 @@ def suffix_automaton(symbols: list[int], alphabet: int) -> np.ndarray:
     return table
 
 
+def letter_code(k: int) -> tuple[int, int, int]:
+    """Two leading symbols, or padding where fewer are needed, and the last symbol of letter ``k`` of a large alphabet."""
+    first = GAP + 1 + LAST
+    if k < LAST:
+        return PADDING, PADDING, GAP + 1 + k
+    lead, last = divmod(k - LAST, LAST)
+    if lead < LEADING:
+        return PADDING, first + lead, GAP + 1 + last
+    high, low = divmod(lead - LEADING, LEADING)
+    return first + high, first + low, GAP + 1 + last
+
+
 class LanguageParser:
-    """Phrase counts of documents against each language's sample."""
+    """Phrase counts of documents against each language's sample.
+
+    Every letter of the samples is told from all others. Tables stay narrow
+    with large alphabets, whose later letters are two or three symbols long.
+    """
 
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.languages = [lang for lang, _ in samples]
-        letters = sorted({c for _, text in samples for c in text.lower() if c.isalpha()})[:250]
+        letters = sorted({c for _, text in samples for c in text.lower() if c.isalpha()})
+        single = len(letters) <= MOST_SINGLE
+        self.alphabet = (len(letters) if single else LAST + LEADING) + 3
         self.is_letter = np.fromiter((chr(k).isalpha() for k in range(0x110000)), dtype=bool, count=0x110000)
         self.symbol = np.full(0x110000, GAP, dtype=np.uint8)
-        self.symbol[self.is_letter] = len(letters) + 2  # letters that no sample has
+        self.symbol[self.is_letter] = self.alphabet - 1  # letters that no sample has
+        self.leading = None if single else np.full((0x110000, 2), PADDING, dtype=np.uint8)
         for k, c in enumerate(letters):
-            self.symbol[ord(c)] = k + 2
-            if len(c.upper()) == 1:
-                self.symbol[ord(c.upper())] = k + 2
-        self.alphabet = len(letters) + 3
+            *leading, last = (k + 2,) if single else letter_code(k)
+            for form in {c, c.upper()}:
+                if len(form) == 1:
+                    self.symbol[ord(form)] = last
+                    if leading:
+                        self.leading[ord(form)] = leading
         self.tables = [self._steps(self.symbols(text)[0]) for _, text in samples]
         self.bits = np.array([math.log2(len(text) + 2) for _, text in samples])
 
@@ -114,7 +137,10 @@ class LanguageParser:
         if letters < len(found):
             keep[1:] |= found[:-1] != GAP
             keep[:1] = True
-            found = found[keep]
+            codes, found = codes[keep], found[keep]
+        if self.leading is not None:
+            found = np.column_stack([self.leading[codes], found]).ravel()
+            found = found[found != PADDING]
         return found, letters
 
     def _steps(self, sample: np.ndarray) -> np.ndarray:
