@@ -22,7 +22,21 @@ MAIL_HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED_NUMBERS = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 CARD_NUMBER = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN_START = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9])")
+#: Characters of an IBAN by country, without spaces.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+#: What follows the start, by length; countries without a known length may have any.
+IBAN_REST = {n: re.compile(rf"(?: ?[A-Z0-9]){{{n - 4}}}(?![A-Za-z0-9])") for n in {*IBAN_LENGTHS.values()}}
+ANY_IBAN_REST = re.compile(r"(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 LOCAL_PHONE = re.compile(r"(?<![0-9+(])\(?[0-9]{2,5}\)?[ ./-][0-9]{3,4}[ -][0-9]{3,4}(?![0-9])")
 ANY_DIGIT = re.compile("[0-9]")
 
@@ -102,7 +116,13 @@ def _phones(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _ibans(text: str) -> Iterator[tuple[int, int]]:
-    return (m.span() for m in IBAN.finditer(text) if passes_mod97(m.group().replace(" ", "")))
+    start = IBAN_START.search(text)
+    while start:
+        rest = IBAN_REST.get(IBAN_LENGTHS.get(start.group()[:2]), ANY_IBAN_REST).match(text, start.end())
+        confirmed = rest and passes_mod97((start.group() + rest.group()).replace(" ", ""))
+        if confirmed:
+            yield start.start(), rest.end()
+        start = IBAN_START.search(text, rest.end() if confirmed else start.end())
 
 
 def _local_phones(text: str) -> Iterator[tuple[int, int]]:
