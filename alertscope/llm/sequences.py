@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertscope.llm.tokens import read_tokenizer, word_tokenizer
-from alertscope.workspace import read_table
+from alertscope.workspace import job_dir, read_table
 
 SEQUENCE_LENGTH = 2048
 #: Ids that a task gathers before it packs them.
@@ -124,5 +124,5 @@ def write_token_sequences(docs: DataFrame, tokenizer_json: str, path: str, lengt
 
 
 def training_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents as packed sequences of 2,048 ids."""
-    return token_sequences(read_table(spark, base_dir, "documents"), read_tokenizer())
+    """All documents as packed sequences of 2,048 ids, written to the job's folder and read back."""
+    return write_token_sequences(read_table(spark, base_dir, "documents"), read_tokenizer(), job_dir(spark, "sequences"))
