@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,10 @@ from alertscope.workspace import read_table
 #: Edits allowed, as a share of the item's length; a piece of 8 bytes survives every such change.
 EDIT_SHARE = 0.1
 PIECE = 8
-#: Items shorter than this after normalisation say nothing about a document.
+#: Items shorter than this after normalisation are searched as they are, without edits.
 LEAST_BYTES = 48
+#: Items of fewer words are common phrases: only a document that says nothing else holds them.
+LEAST_WORDS = 3
 #: Random walks, and for each the sampled keys and their characters.
 WALKS, KEYS, SAMPLED = 4, 24, 3
 #: Text normalised at once, and windows embedded at once.
@@ -76,6 +79,13 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, bytes]]):
         plain, ends = normalised([t for _, t in items]) if items else (np.zeros(0, np.uint8), [])
         texts = [plain[i : j - 1].tobytes().strip() for i, j in zip([0, *ends[:-1]], ends)]
+        self.short = ahocorasick.Automaton()
+        for (item, _), text in zip(items, texts):
+            if 0 < len(text) < LEAST_BYTES:
+                same = self.short.get(text.decode("latin-1"), (text, []))
+                same[1].append(item)
+                self.short.add_word(text.decode("latin-1"), same)
+        self.short.make_automaton()
         kept = [(i, t) for (i, _), t in zip(items, texts) if len(t) >= LEAST_BYTES]
         self.ids, self.texts = [i for i, _ in kept], [t for _, t in kept]
         self.lengths = np.array([len(t) for t in self.texts], dtype=np.int64)
@@ -116,6 +126,18 @@ class ItemIndex:
             keys.append(picked[:, 0] << 16 | picked[:, 1] << 8 | picked[:, 2])
         return np.concatenate(keys).T if keys else np.zeros((0, 0))
 
+    def short_items(self, data: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(item id, place) where a short item stands as whole words."""
+        if not len(self.short):
+            return
+        padded = "\0" + data.tobytes().decode("latin-1")
+        for last, (text, items) in self.short.iter(padded):
+            before, after = padded[: last - len(text) + 1][-2:], padded[last + 1 : last + 3]
+            alone = before.strip(" ")[-1:] == "\0" and after.strip(" ")[:1] == "\0"
+            if alone or before[-1] in " \0" and after[0] in " \0" and text.count(b" ") >= LEAST_WORDS - 1:
+                for item in items:
+                    yield item, last - 1
+
     def windows(self, data: np.ndarray) -> np.ndarray:
         """(item, start) where enough pieces of the item line up to within the allowed edits."""
         if len(data) < PIECE or not len(self.piece):
@@ -152,33 +174,47 @@ def find_items(docs: DataFrame, items: list[tuple[int, bytes]]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = ItemIndex(items)
-        waiting: list[tuple[int, int, np.ndarray, bytes]] = []
+        #: (document, item, portion, window, neighbourhood), windows of one pair in order
+        waiting: list[tuple[int | None, int, np.ndarray, slice, slice]] = []
+
+        whole: set[tuple[int | None, int]] = set()  # short items found
 
         def confirm() -> pa.RecordBatch:
-            found: dict[tuple[int, int], int] = {}
+            found: dict[tuple[int | None, int], int] = dict.fromkeys(whole, 0)
             nth = np.array([w[1] for w in waiting], dtype=np.int64)
-            alike = (index.embed([w[2] for w in waiting], nth) == index.keys[nth]).any(axis=1)
-            for (doc_id, item, _, around), likely in zip(waiting, alike):
+            alike = (index.embed([w[2][w[3]] for w in waiting], nth) == index.keys[nth]).any(axis=1)
+            stretches: list[list] = []  # neighbourhoods that overlap are searched as one
+            for (doc_id, item, data, _, around), likely in zip(waiting, alike):
+                if not likely:
+                    continue
+                before = stretches[-1] if stretches else [None] * 5
+                if before[0] == doc_id and before[1] == item and before[2] is data and before[3] <= around.start <= before[4]:
+                    before[4] = max(before[4], around.stop)
+                else:
+                    stretches.append([doc_id, item, data, around.start, around.stop])
+            for doc_id, item, data, begin, end in stretches:
                 pair = doc_id, index.ids[item]
-                if likely and found.get(pair, 1):
-                    edits = least_edits(index.texts[item], around)
+                if found.get(pair, 1):
+                    edits = least_edits(index.texts[item], data[begin:end].tobytes())
                     if edits <= index.allowed[item]:
                         found[pair] = min(edits, found.get(pair, edits))
             waiting.clear()
+            whole.clear()
             rows = [(d, i, e) for (d, i), e in found.items()]
             return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(3)], ["doc_id", "item_id", "edits"])
 
         def search(ids: list[int], texts: list[bytes]) -> None:
             data, ends = normalised(texts)
+            whole.update((ids[int(np.searchsorted(ends, at, side="right"))], item) for item, at in index.short_items(data))
             for item, start in index.windows(data).tolist():
                 middle = start + len(index.texts[item]) // 2
                 owner = int(np.searchsorted(ends, min(max(middle, 0), len(data) - 1), side="right"))
                 first, last = int(ends[owner - 1]) if owner else 0, int(ends[owner]) - 1
                 length, spare = int(index.lengths[item]), int(index.allowed[item])
                 begin = max(first, start)
-                window = data[begin : min(last, begin + length)]
-                around = data[max(first, start - 2 * spare) : min(last, start + length + 3 * spare)].tobytes()
-                waiting.append((ids[owner], item, window, around))
+                window = slice(begin, min(last, begin + length))
+                around = slice(max(first, start - 2 * spare), min(last, start + length + 3 * spare))
+                waiting.append((ids[owner], item, data, window, around))
 
         ids, texts, gathered = [], [], 0
         for batch in batches:
@@ -189,11 +225,11 @@ def find_items(docs: DataFrame, items: list[tuple[int, bytes]]) -> DataFrame:
                 if gathered >= PORTION_BYTES:
                     search(ids, texts)
                     ids, texts, gathered = [], [], 0
-                    if len(waiting) >= WINDOWS:
+                    if len(waiting) + len(whole) >= WINDOWS:
                         yield confirm()
         if ids:
             search(ids, texts)
-        if waiting:
+        if waiting or whole:
             yield confirm()
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary"))
@@ -204,8 +240,11 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, edits): each item that a document holds with edits to at most a tenth of its length.
 
     Case, punctuation and white space do not count. Items shorter than 48
-    bytes, and null ones, match nothing. The items come to the driver in
-    blocks of bounded size; each block is one pass over the documents.
+    bytes must stand as they are, as whole words, and those of one or two words
+    must be all that a document says. Null and empty items match nothing.
+    Repeated rows, and rows that share an id or have none, count as one
+    document. The items come to the driver in blocks of bounded size; each
+    block is one pass over the documents.
     """
     found, block, size = None, [], 0
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.col("text").cast("string").cast("binary")).distinct()
