@@ -112,24 +112,18 @@ def full_blocks(groups: DataFrame) -> DataFrame:
     delta = F.col("trend_delta")
     signed = F.when(delta >= 0, F.concat(F.lit("+"), delta.cast("string"))).otherwise(delta.cast("string"))
     trend_text = F.when(direction == "NEW", F.lit("First detected")).otherwise(signed)
-    pages = F.col("affected_pages")
-    pages_str = F.when(
-        (F.size(pages) > 0) & ~((F.size(pages) == 1) & (F.element_at(pages, 1) == config.UNKNOWN_PAGE)),
-        F.array_join(pages, ", "),
-    ).otherwise(F.lit(config.UNKNOWN_PAGE))
     conditions = F.coalesce(F.col("conditions"), F.array().cast("array<string>"))
     windows = F.coalesce(F.col("time_windows"), F.array().cast("array<string>"))
     show_windows = (F.size(windows) > 0) & ~((F.size(windows) == 1) & (F.element_at(windows, 1) == "Unknown"))
     op = F.col("operation")
     block = F.concat(
         F.array(
-            F.concat(F.lit("\U0001f6a8 **"), F.coalesce(F.col("severity"), F.lit("None")), F.lit(" - "), op, F.lit("** "),
-                     F.coalesce(icons[direction], F.lit("❓"))),
+            F.concat(F.lit("\U0001f6a8 **"), F.coalesce(F.col("severity"), F.lit("None")), F.lit(" - "), op, F.lit("** "), icons[direction]),
             F.concat(F.lit("* **In this period:** "), F.col("total_count").cast("string"), F.lit(" "), op,
                      F.lit(" alerts occurred ("), trend_text, F.lit(")")),
             F.concat(F.lit("* **Service:** `"), F.col("service"), F.lit("`")),
             F.concat(F.lit("* **Total slow requests reported:** "), F.col("total_occurrences").cast("string")),
-            F.concat(F.lit("* **Affected Pages:** "), pages_str),
+            F.concat(F.lit("* **Affected Pages:** "), F.array_join("affected_pages", ", ")),
         ),
         F.when(F.size(conditions) > 0, F.array(F.concat(F.lit("* **Threshold:** "), F.array_join(conditions, ", "))))
         .otherwise(F.array().cast("array<string>")),
