@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +14,18 @@ from alertscope.operators import history as hist
 from alertscope.operators.alerts import active_alerts, parse_inbox, upsert_alerts, with_calendar_period
 from alertscope.plans.catalog import AlertInputs
 from alertscope.sources import alert_files as files
+from alertscope.sources.kept_tables import KeptTables, days_with_keys
 
-#: One row per finished run; ``folder`` holds the tables that the run left.
+#: One row per finished run.
 RUN_LOG = (
     "run_date date, accepted bigint, quarantined bigint, inserted bigint, replaced bigint, expired bigint, "
-    "stored bigint, page_reports bigint, folder string"
+    "stored bigint, page_reports bigint"
 )
-STATE = ("alerts", "alert_periods", "page_correlations")
+
+
+def day_of(column: str):
+    """The UTC day by which the alerts (``alert_timestamp``) and the history (``period_end``) are kept."""
+    return periods.utc_date(F.col(column))
 
 
 def midnight(day: date):
@@ -43,27 +47,35 @@ def merge_counts(before: DataFrame, arrived: DataFrame, cutoff) -> DataFrame:
     )
 
 
-def run_day(state: dict[str, DataFrame], arrived: DataFrame, day: date, folder: str, days_kept: int) -> dict[str, int]:
-    """Add one day's parsed mails to ``state``, write the new tables to ``folder`` and count the changes."""
-    cutoff = midnight(day + timedelta(days=1 - days_kept))
-    merged = upsert_alerts(state["alerts"], arrived)
-    today = merged.where((F.col("alert_timestamp") >= midnight(day)) & (F.col("alert_timestamp") < midnight(day + timedelta(days=1))))
-    groups = workspace.materialize(agg.period_aggregate(with_calendar_period(active_alerts(today), "1h")), f"{folder}/groups")
-    saved = hist.save_period_history(groups, state["alert_periods"]).withColumn("affected_pages", F.array_join("affected_pages", ","))
-    pages = hist.fold_correlations(state["page_correlations"], hist.correlation_contributions(None, groups))
-
-    def not_older(column: str):
-        return F.coalesce(F.col(column) >= cutoff, F.lit(True))
+def run_day(tables: KeptTables, arrived: DataFrame, day: date, days_kept: int, work: str) -> dict[str, int]:
+    """Add one day's parsed mails to the kept tables, leave out what is too old, and count the changes.
 
-    merged.where(not_older("alert_timestamp")).write.parquet(f"{folder}/alerts")
-    saved.where(not_older("period_end")).write.parquet(f"{folder}/alert_periods")
-    written = workspace.materialize(pages, f"{folder}/page_correlations")
-    counts = merge_counts(state["alerts"], arrived, cutoff).first().asDict()
-    return counts | {"page_reports": written.agg(F.coalesce(F.sum("frequency"), F.lit(0))).first()[0]}
+    Only the days that hold one of the mails' names are rewritten.
+    """
+    first_kept = day + timedelta(days=1 - days_kept)
+    alerts = tables.read("alerts")
+    counts = merge_counts(alerts, arrived, midnight(first_kept)).first().asDict()
+    changed = {day, *days_with_keys(alerts, day_of("alert_timestamp"), arrived, "file_name")}
+    tables.replace("alerts", upsert_alerts(tables.read("alerts", changed), arrived), day_of("alert_timestamp"), changed)
+
+    today = with_calendar_period(active_alerts(tables.read("alerts", [day])), "1h")
+    groups = workspace.materialize(agg.period_aggregate(today), f"{work}/groups-{day}")
+    saved = hist.save_period_history(groups, tables.read("alert_periods")).withColumn("affected_pages", F.array_join("affected_pages", ","))
+    ends = [day, day + timedelta(days=1)]  # the last period ends at midnight
+    tables.replace("alert_periods", saved.where(day_of("period_end").isin(ends)), day_of("period_end"), ends)
+    pages = hist.fold_correlations(tables.read("page_correlations"), hist.correlation_contributions(None, groups))
+    tables.replace("page_correlations", pages)
+    for name in ("alerts", "alert_periods"):
+        tables.drop_days_before(name, first_kept)
+    return counts | {"page_reports": tables.read("page_correlations").agg(F.coalesce(F.sum("frequency"), F.lit(0))).first()[0]}
 
 
 def daily_alert_runs(
-    spark: SparkSession, base_dir: str, tables: str | None = None, days_kept: int = config.DEFAULT_RETENTION_DAYS
+    spark: SparkSession,
+    base_dir: str,
+    tables: str | None = None,
+    days_kept: int = config.DEFAULT_RETENTION_DAYS,
+    now: datetime | None = None,
 ) -> DataFrame:
     """One row per finished nightly run: what the day brought and what retention took.
 
@@ -71,47 +83,42 @@ def daily_alert_runs(
     alerts table that the last run left, saves the day's hourly groups in the
     period history, adds them to the page correlations, and deletes alerts and
     saved periods older than ``days_kept`` days. Page correlations never lose
-    anything.
+    anything. A day is run once it is over at ``now``, by default the time of
+    the call, so mail that still arrives today waits for the next call.
 
-    ``tables`` is the folder of the kept tables; by default the job starts
-    anew. A run writes to a folder of its own and counts once its row is in
-    the log there, so a call after a crash, or with new mail, goes on after the
-    last finished run and reads only what has arrived since.
+    ``tables`` is the folder of the kept tables (:class:`KeptTables`); by
+    default the job starts anew. A run counts once it is committed there, so a
+    call after a crash, or with new mail, goes on after the last finished run.
     """
     inputs = AlertInputs(spark, base_dir)
-    tables = (tables or workspace.job_dir(spark, "nightly")).rstrip("/")
-    work, log = workspace.job_dir(spark, "arrivals"), f"{tables}/log"
-    listing = inputs.table("alert_files").where("ingested_at is not null")
-    last = None
-    if workspace.folder_exists(spark, log):
-        last = spark.read.schema(RUN_LOG).parquet(log).orderBy(F.desc("run_date")).first()
-    if last:
-        listing = listing.where(F.col("ingested_at") >= midnight(last["run_date"] + timedelta(days=1)))
-        state = {name: spark.read.parquet(f"{last['folder']}/{name}") for name in STATE}
-    else:
+    kept = KeptTables(spark, tables or workspace.job_dir(spark, "nightly"))
+    if "alerts" not in kept:
         history = inputs.history()
-        pages = hist.page_correlations(hist.correlation_contributions(history))
-        state = {"alerts": inputs.stored_alerts(), "alert_periods": history, "page_correlations": pages}
-
-    day = periods.utc_date(F.col("ingested_at"))
-    for name, rows in (
-        ("files", files.quarantine_unreadable(listing).drop("lenient_text")),
-        ("parsed", parse_inbox(listing, inputs.known_names)),
-    ):
-        rows.withColumn("day", day).write.partitionBy("day").parquet(f"{work}/{name}")
-    decided = spark.read.schema("path string, ingested_at timestamp, disposition string, reason string, bytes bigint, day date").parquet(f"{work}/files")
-    parsed = spark.read.schema(parse_inbox(listing, inputs.known_names).schema.add("day", "date")).parquet(f"{work}/parsed")
-    arrivals = decided.groupBy("day").agg(
-        F.count_if(F.col("disposition") == "accepted").alias("accepted"), F.count_if(F.col("disposition") == "failed").alias("quarantined")
-    )
-    for today, accepted, quarantined in arrivals.orderBy("day").collect():  # one row per day
-        folder = f"{tables}/{today}-{uuid.uuid4().hex[:8]}"
-        of_today = F.col("day") == F.lit(today)
-        decided.where(of_today & (F.col("disposition") == "failed")).drop("day").write.parquet(f"{folder}/quarantine")
-        changes = run_day(state, parsed.where(of_today).drop("day"), today, folder, days_kept)
-        row = {"run_date": today, "accepted": accepted, "quarantined": quarantined, **changes, "folder": folder}
-        spark.createDataFrame([row], RUN_LOG).coalesce(1).write.mode("append").parquet(log)
-        state = {name: spark.read.parquet(f"{folder}/{name}") for name in STATE}
-    if not workspace.folder_exists(spark, log):  # no mail at all yet
-        return spark.createDataFrame([], RUN_LOG).drop("folder")
-    return spark.read.schema(RUN_LOG).parquet(log).drop("folder")
+        kept.replace("alerts", inputs.stored_alerts(), day_of("alert_timestamp"))
+        kept.replace("alert_periods", history, day_of("period_end"))
+        kept.replace("page_correlations", hist.page_correlations(hist.correlation_contributions(history)))
+        kept.notes["runs"] = []
+        kept.commit()
+    runs = kept.notes["runs"]
+    work = workspace.job_dir(spark, "arrivals")
+    today = (now or datetime.now(timezone.utc)).astimezone(timezone.utc).date()
+    listing = inputs.table("alert_files").where(F.col("ingested_at") < midnight(today))
+    if runs:
+        listing = listing.where(F.col("ingested_at") >= midnight(date.fromisoformat(runs[-1]["run_date"]) + timedelta(days=1)))
+
+    day = day_of("ingested_at")
+    decided = workspace.materialize(files.quarantine_unreadable(listing).drop("lenient_text").withColumn("day", day), f"{work}/files")
+    parsed = parse_inbox(listing, inputs.known_names)
+    parsed.withColumn("day", day).write.partitionBy("day").parquet(f"{work}/parsed")
+    parsed = spark.read.schema(parsed.schema.add("day", "date")).parquet(f"{work}/parsed")
+    failed = F.col("disposition") == "failed"
+    arrivals = decided.groupBy("day").agg(F.count_if(~failed).alias("accepted"), F.count_if(failed).alias("quarantined"))
+    for run_date, accepted, quarantined in arrivals.orderBy("day").collect():  # one row per day
+        of_day = F.col("day") == F.lit(run_date)
+        if quarantined:
+            kept.replace("quarantine", decided.where(of_day & failed), F.col("day"), [run_date])
+        changes = run_day(kept, parsed.where(of_day).drop("day"), run_date, days_kept, work)
+        runs.append({"run_date": str(run_date), "accepted": accepted, "quarantined": quarantined, **changes})
+        kept.commit()
+    rows = [{**run, "run_date": date.fromisoformat(run["run_date"])} for run in runs]
+    return spark.createDataFrame(rows, RUN_LOG)

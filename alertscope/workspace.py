@@ -128,6 +128,38 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in ``folder``, none if it does not exist."""
+    fs, hpath = _fs(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """A small file's content."""
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file, which appears under its name only when it is complete."""
+    fs, hpath = _fs(spark, path)
+    _, partial = _fs(spark, f"{path}.{uuid.uuid4().hex[:8]}.partial")
+    if fs.exists(hpath):
+        raise FileExistsError(f"another job has written {path}")
+    fs.mkdirs(hpath.getParent())
+    stream = fs.create(partial, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+    if not fs.rename(partial, hpath):
+        raise OSError(f"cannot write {path}")
+
+
 def snapshots(spark: SparkSession, root: str) -> list[str]:
     """Committed snapshot folders (``snapshot-NNNNN`` holding ``_SUCCESS``) under ``root``, oldest first."""
     fs, hroot = _fs(spark, root)

@@ -1,11 +1,12 @@
 """The nightly job: each run goes on from the tables that the last one left."""
 
 import tempfile
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
 from alertscope.plans.nightly import daily_alert_runs, merge_counts
+from alertscope.sources.kept_tables import KeptTables
 
 
 def test_runs_continue_from_kept_tables(spark, data_dir):
@@ -33,8 +34,28 @@ def test_runs_continue_from_kept_tables(spark, data_dir):
         stored += run["inserted"] - run["expired"]
         assert run["stored"] == stored and run["page_reports"] >= reports
         reports = run["page_reports"]
-    log = spark.read.parquet(f"{tables}/log").orderBy(F.desc("run_date")).first()
-    assert spark.read.parquet(f"{log['folder']}/alerts").count() == log["stored"]
+    kept = KeptTables(spark, tables)
+    assert kept.read("alerts").count() == stored == kept.read("alerts").select("file_name").distinct().count()
+
+
+def test_mail_later_the_same_day_is_not_lost(spark, data_dir):
+    """A call during a day leaves its mail to the next call, which then finds all of it."""
+    source = f"{data_dir}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="noon-", dir=spark.conf.get("spark.checkpoint.dir"))
+    mails = spark.read.parquet(f"{source}/alert_files.parquet")
+    first = mails.select(F.to_date("ingested_at").alias("d")).orderBy("d").first()["d"]
+    noon = datetime(first.year, first.month, first.day, 12)
+    that_day = mails.where(F.to_date("ingested_at") == F.lit(first))
+    that_day.where(F.col("ingested_at") < F.lit(noon)).write.parquet(f"{folder}/noon/alert_files.parquet")
+    that_day.write.parquet(f"{folder}/night/alert_files.parquet")
+    for name in ("stored_alerts", "known_operations", "period_history"):
+        for part in ("noon", "night"):
+            spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{folder}/{part}/{name}.parquet")
+    early = daily_alert_runs(spark, f"{folder}/noon", f"{folder}/kept", now=noon.replace(tzinfo=timezone.utc))
+    assert early.count() == 0
+    late = daily_alert_runs(spark, f"{folder}/night", f"{folder}/kept").first()
+    inbox = that_day.where(F.col("path").rlike(r"^/landing/alerts/[^/]*\.txt$")).dropDuplicates(["path", "ingested_at"])
+    assert late["accepted"] + late["quarantined"] == inbox.count() > 0
 
 
 def test_merge_counts(spark):
