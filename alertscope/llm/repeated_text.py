@@ -282,16 +282,25 @@ def removed_runs(docs: DataFrame, length: int = LENGTH, piece: int = PIECE, shar
     return runs.where("repeated").select(*fields).union(searched.where("part < 0").select(*fields)).union(across)
 
 
+def numbered_texts(docs: DataFrame) -> DataFrame:
+    """(id, doc_id, text as bytes) with an ``id`` of its own for each row, in the order of ``doc_id``, which serves where it can."""
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
+    if texts.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return texts.select(F.col("doc_id").alias("id"), "doc_id", "text")
+    in_order = texts.orderBy(F.asc_nulls_last("doc_id"), "text").select(F.monotonically_increasing_id().alias("id"), "doc_id", "text")
+    return materialize(in_order, job_dir(docs.sparkSession, "numbered-texts"))
+
+
 def remove_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Each document without the strings of ``length`` bytes that also start earlier.
 
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and
-    ``kept``, the remaining bytes. Null text counts as empty. Ids are taken
-    as unique; rows without one come back whole.
+    ``kept``, the remaining bytes. Null text counts as empty. Rows that share
+    an id are documents of their own, in the order of their texts, and rows
+    without one come after all others; so of equal rows one keeps its text.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
-    known = texts.where("doc_id is not null")
-    runs = removed_runs(known, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
+    texts = numbered_texts(docs)
+    runs = removed_runs(texts.select(F.col("id").alias("doc_id"), "text"), length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -311,7 +320,7 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = texts.join(runs, "doc_id", "left").select("doc_id", "text", "runs")
+    joined = texts.join(runs.withColumnRenamed("doc_id", "id"), "id", "left").select("doc_id", "text", "runs")
     return joined.mapInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 

@@ -123,6 +123,15 @@ def test_repeated_text_matches_brute_force(spark):
     assert {i: len(c) for i, c in covered.items()} == {i: e[1] for i, e in expected.items() if e[1]}
 
 
+def test_repeated_text_of_rows_that_share_an_id(spark):
+    rng = random.Random(9)
+    one, two = ("".join(rng.choices("abcdefgh", k=400)) for _ in range(2))
+    rows = [(1, one), (1, one), (2, one + two), (2, "short"), (None, two), (None, None)]
+    found = remove_repeated_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = sorted(((r["doc_id"] or 0, r["n_bytes"], r["n_bytes"] - r["n_removed"]) for r in found))
+    assert left == [(0, 0, 0), (0, 400, 0), (1, 400, 0), (1, 400, 400), (2, 5, 5), (2, 800, 400)]
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(k, k + 1) for k in range(50)] + [(100, k) for k in range(101, 130)] + [(7, 7)]
     found = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
