@@ -32,8 +32,8 @@ def parse_inbox(listing: DataFrame, known_names: Sequence[str]) -> DataFrame:
     return parse_alerts(scanned, known_names).withColumnRenamed("text", "raw_text")
 
 
-def upsert_alerts(old: DataFrame, new: DataFrame) -> DataFrame:
-    """One current row per file name: the latest alert_timestamp wins.
+def upsert_alerts(old: DataFrame, new: DataFrame, within: Sequence[Column] = ()) -> DataFrame:
+    """One current row per file name, and per value of ``within`` if given: the latest alert_timestamp wins.
 
     On a tie a new row beats an old one, and among new rows the later
     ``ingested_at`` wins. ``raw_text`` is the mail text with LF line ends;
@@ -47,7 +47,7 @@ def upsert_alerts(old: DataFrame, new: DataFrame) -> DataFrame:
 
     old_rows = with_source(old).select(*cols, F.lit(0).alias("_new"), F.lit(None).cast("timestamp").alias("_ingested"))
     new_rows = with_source(new).select(*cols, F.lit(1).alias("_new"), F.col("ingested_at").alias("_ingested"))
-    w = Window.partitionBy("file_name").orderBy(
+    w = Window.partitionBy("file_name", *within).orderBy(
         F.col("alert_timestamp").desc(), F.col("_new").desc(), F.col("_ingested").desc_nulls_last()
     )
     return (

@@ -144,7 +144,7 @@ def recovery_keyword_context(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _reparsed_unknown(inputs: AlertInputs) -> DataFrame:
-    stored = workspace.spread(inputs.table("stored_alerts").filter(F.col("operation") == config.UNKNOWN_OPERATION))
+    stored = workspace.spread(inputs.stored_rows().filter(F.col("operation") == config.UNKNOWN_OPERATION))
     text = stored.withColumn("_text", normalise_line_ends(F.col("raw_content")))
     out = with_operation(text, "_text", inputs.known_names, out_col="new_operation")
     out = out.withColumn(

@@ -17,7 +17,7 @@ from alertscope.functions import periods
 from alertscope import workspace
 from alertscope.operators import aggregate as agg
 from alertscope.operators.alerts import active_alerts, known_operation_names, parse_inbox, upsert_alerts, with_calendar_period
-from alertscope.sources.stored import read_evolved_alerts
+from alertscope.sources.stored import load_stored_alerts, read_evolved_alerts
 
 
 class AlertInputs:
@@ -46,8 +46,12 @@ class AlertInputs:
             lambda: parse_inbox(self.table("alert_files"), self.known_names),
         )
 
+    def stored_rows(self) -> DataFrame:
+        """The stored alerts as written, by whichever version wrote them."""
+        return load_stored_alerts(self.spark, workspace.table_path(self.base_dir, "stored_alerts"))
+
     def stored_alerts(self) -> DataFrame:
-        return read_evolved_alerts(workspace.spread(self.table("stored_alerts")))
+        return read_evolved_alerts(workspace.spread(self.stored_rows()))
 
     def alerts(self) -> DataFrame:
         """The current alerts table: one row per file name (stored rows merged with parsed ones)."""

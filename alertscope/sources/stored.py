@@ -3,7 +3,7 @@ periods and the delivery ledger."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertscope import config
@@ -26,6 +26,23 @@ ALERT_COLUMNS = (
     "subject",
 )
 
+#: The stored table as its newest writer lays it out; files of earlier versions lack some of these columns.
+STORED_SCHEMA = (
+    "alert_id bigint, operation string, service string, alert_type string, severity string, condition string, "
+    "occurrence_count bigint, time_window string, affected_pages string, status string, related_logs_url string, "
+    "alert_timestamp timestamp, file_name string, raw_content string"
+)
+
+
+def load_stored_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """The stored table at ``path``, whose files may come from several versions.
+
+    Left to itself Spark takes the columns of one file for all of them, so
+    what only newer files hold could vanish. With the columns stated, a file
+    that lacks one gives null there.
+    """
+    return spark.read.schema(STORED_SCHEMA).parquet(path)
+
 
 def split_pages(stored: Column, empty: Column | None = None) -> Column:
     """Comma-joined page text to a sorted distinct array; empty or null gives ``empty``."""

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from alertscope.operators import aggregate as agg
 from alertscope.operators.alerts import active_alerts, parse_inbox, upsert_alerts, with_calendar_period
 from alertscope.plans import ingest, reporting, streams
 from alertscope.plans.catalog import AlertInputs
-from alertscope.sources import alert_files as files
-from alertscope.sources.stored import ALERT_COLUMNS
+from alertscope.sources.stored import ALERT_COLUMNS, STORED_SCHEMA, load_stored_alerts, read_evolved_alerts
 from alertscope.streaming import jobs
+from tests.helpers import utc
 
 
 def rows(df, cols):
@@ -47,7 +48,7 @@ def test_stream_restart_loses_nothing(spark, small):
     jobs.run_stream(spark, f"{run}/landing", listing.schema, f"{run}/ckpt", fn)
     # a rerun with nothing new changes nothing
     jobs.run_stream(spark, f"{run}/landing", listing.schema, f"{run}/ckpt", fn)
-    table = jobs.ingested_table(spark, out, inputs.stored_alerts(), StructType.fromDDL(streams.PARSED_SCHEMA))
+    table = jobs.ingested_table(spark, out, inputs.stored_alerts(), StructType.fromDDL(jobs.PARSED_SCHEMA))
     assert rows(table, ALERT_COLUMNS) == rows(inputs.alerts(), ALERT_COLUMNS)
 
 
@@ -65,11 +66,23 @@ def test_tumbling_rejects_uneven_period(spark, small):
         streams.stream_tumbling_aggregate(spark, small, period="5h")
 
 
-def test_publish_once_matches_unposted_periods(spark, small):
-    published = streams.stream_publish_once(spark, small)
-    unposted = reporting.unposted_periods(spark, small)
-    assert rows(published, ["period_start"]) == rows(unposted, ["period_start"])
-    assert published.groupBy("period_start").count().filter("count > 1").count() == 0
+def hour_of(moment):
+    return moment.replace(minute=0, second=0, microsecond=0)
+
+
+def test_each_hour_is_posted_once_with_what_it_held_at_its_end(spark, small):
+    inputs = AlertInputs(spark, small)
+    parsed = [(r.file_name, r.alert_timestamp, 1, r.ingested_at, r.status) for r in inputs.parsed_inbox().collect()]
+    stored = [(r.file_name, r.alert_timestamp, 0, r.alert_timestamp, r.status) for r in inputs.stored_alerts().collect()]
+    known = {r.period_start for r in inputs.table("posted_ledger").collect() if r.period_end - r.period_start == timedelta(hours=1)}
+    expected = set()
+    for start in {hour_of(r[1]) for r in parsed + stored} - known:
+        current = {}
+        for row in sorted(stored + [r for r in parsed if r[1] < start + timedelta(hours=1)], key=lambda r: r[1:4]):
+            current[row[0]] = row
+        if any(hour_of(r[1]) == start and r[4] != "RECOVERED" for r in current.values()):
+            expected.add(start)
+    assert sorted(r.period_start for r in streams.stream_publish_once(spark, small).collect()) == sorted(expected)
 
 
 def test_dedup_counts_repeats(spark, small):
@@ -142,17 +155,59 @@ def test_tables_of_several_files_lose_no_rows(spark, small, job, tmp_path_factor
     assert rows(job(spark, split), columns) == rows(once, columns)
 
 
-def test_a_replayed_batch_posts_nothing_again(spark, small):
+def mail(name, at, subject):
+    """A made-up alert mail as a listing row."""
+    content = f"Subject: {subject}\n\nOperation: {subject}\nStatus: ACTIVE\n".encode()
+    moment = utc(at)
+    return f"/landing/alerts/{name}.txt", moment, len(content), content, moment
+
+
+def test_an_hour_split_over_two_batches_is_posted_whole_and_never_again(spark, small):
     inputs = AlertInputs(spark, small)
-    out = tempfile.mkdtemp(prefix="replay-", dir=spark.conf.get("spark.checkpoint.dir"))
-    batch = inputs.table("alert_files")
-    publish = jobs.publish_batch_fn(
-        spark, out, inputs.known_names, inputs.stored_alerts(), inputs.table("posted_ledger"), inputs.table("webhook_responses"), files.DEFAULT_LANDING_ROOT
-    )
-    publish(batch, 0)
-    first = rows(spark.read.parquet(f"{out}/log"), ["period_start", "attempts"])
-    claimed = rows(spark.read.parquet(f"{out}/ledger"), ["period_start"])
-    publish(batch, 0)
-    assert rows(spark.read.parquet(f"{out}/log"), ["period_start", "attempts"]) == first
-    publish(batch, 1)
-    assert rows(spark.read.parquet(f"{out}/ledger"), ["period_start"]) == claimed
+    out = tempfile.mkdtemp(prefix="hours-", dir=spark.conf.get("spark.checkpoint.dir"))
+    schema = inputs.table("alert_files").schema
+    stored, ledger = inputs.stored_alerts().limit(0), inputs.table("posted_ledger").limit(0)
+    answers = inputs.table("webhook_responses").limit(0)
+    ingest = jobs.ingest_batch_fn(out, ["Search"])
+
+    def posted(until):
+        jobs.post_finished_hours(spark, out, stored, ledger, answers, until)
+        return rows(spark.read.parquet(f"{out}/outcomes"), ["period_start", "delivered", "attempts"])
+
+    def seconds(text):
+        return int(utc(text).replace(tzinfo=timezone.utc).timestamp())
+
+    ingest(spark.createDataFrame([mail("a", "2031-05-01 10:05", "Search")], schema), 0)
+    assert posted(seconds("2031-05-01 10:40")) == []
+    ingest(spark.createDataFrame([mail("b", "2031-05-01 10:50", "Search"), mail("a", "2031-05-01 11:10", "Search")], schema), 1)
+    ten = (utc("2031-05-01 10:00"), True, 1)
+    assert posted(seconds("2031-05-01 11:20")) == [ten]
+    held = spark.read.parquet(f"{out}/held").filter(F.col("period_start") == F.lit("2031-05-01 10:00").cast("timestamp"))
+    assert rows(held, ["file_name"]) == [("a.txt",), ("b.txt",)]
+    assert posted(seconds("2031-05-01 11:50")) == [ten]
+    # a call that broke off after its claim: the post may be out, so it is not repeated
+    claim = spark.createDataFrame([(utc("2031-05-01 11:00"), utc("2031-05-01 12:00"))], ledger.schema)
+    claim.write.parquet(f"{out}/ledger/until={seconds('2031-05-01 12:00')}")
+    assert posted(None) == [ten, (utc("2031-05-01 11:00"), False, 0)]
+
+
+def test_a_repeated_delivery_is_not_parsed_again(spark, small):
+    run = tempfile.mkdtemp(prefix="repeats-", dir=spark.conf.get("spark.checkpoint.dir"))
+    schema = AlertInputs(spark, small).table("alert_files").schema
+    old, new = mail("a", "2031-05-01 10:05", "Search"), mail("late", "2020-01-01 00:00", "Search")
+    for chunk, arrived in enumerate([[old, old], [old, new], [old]]):
+        spark.createDataFrame(arrived, schema).coalesce(1).write.parquet(f"{run}/landing/chunk={chunk}")
+        jobs.run_stream(
+            spark, f"{run}/landing", schema, f"{run}/checkpoint", jobs.ingest_batch_fn(f"{run}/out", []), prepare=jobs.first_deliveries
+        )
+    assert rows(spark.read.parquet(f"{run}/out/log"), ["file_name"]) == [("a.txt",), ("late.txt",)]
+
+
+def test_old_and_new_stored_files_in_one_folder_keep_all_links(spark, tmp_path):
+    row = {"file_name": "new.txt", "operation": "Search", "related_logs_url": "https://logs.example/1"}
+    new = spark.createDataFrame([tuple(row.get(f.name) for f in StructType.fromDDL(STORED_SCHEMA))], STORED_SCHEMA)
+    old = new.drop("related_logs_url").withColumn("file_name", F.lit("a_old.txt")).withColumn("occurrence_count", F.lit(3))
+    for part in (old, new):
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "stored"))
+    got = read_evolved_alerts(load_stored_alerts(spark, str(tmp_path / "stored")))
+    assert rows(got, ["file_name", "related_logs_url", "occurrence_count"]) == [("a_old.txt", "", 3), ("new.txt", "https://logs.example/1", None)]
