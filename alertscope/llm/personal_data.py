@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -129,6 +131,19 @@ def _local_phones(text: str) -> Iterator[tuple[int, int]]:
     return (m.span() for m in LOCAL_PHONE.finditer(text))
 
 
+def overlap_test(spans: list[Span]) -> Callable[[int, int], bool]:
+    """A test whether a stretch of text shares a character with any of ``spans``, by binary search."""
+    ordered = sorted((s.start, s.end) for s in spans)
+    starts = [start for start, _ in ordered]
+    furthest = list(accumulate((end for _, end in ordered), max))
+
+    def overlaps(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and furthest[before - 1] > start
+
+    return overlaps
+
+
 def find_personal_data(text: str) -> list[Span]:
     """Spans of one text in report order; offsets count characters, ends are exclusive."""
     digits = ANY_DIGIT.search(text) is not None
@@ -139,12 +154,12 @@ def find_personal_data(text: str) -> list[Span]:
         finders += [("iban", _ibans), ("local_phone", _local_phones)]
     found: list[Span] = []
     for kind, find in finders:
+        # spans of one kind never overlap each other, so the earlier kinds are enough
+        taken = overlap_test(found) if kind in FURTHER_KINDS else None
         for start, end in find(text):
             near = CONTEXT[kind].search(text[max(0, start - CONTEXT_REACH) : start])
             score = PATTERN_SCORE[kind] + (CONTEXT_GAIN if near else 0)
-            if kind in BASE_KINDS:
-                found.append(Span(kind, start, end, score))
-            elif score >= LEAST_SCORE and not any(s.start < end and start < s.end for s in found):
+            if taken is None or (score >= LEAST_SCORE and not taken(start, end)):
                 found.append(Span(kind, start, end, score))
     return found
 

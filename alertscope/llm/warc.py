@@ -9,8 +9,9 @@ the stated total length and takes the payload out of its framing.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
-import zlib
+import io
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -48,7 +49,7 @@ def unchunked(body: bytes) -> bytes:
         at = line_end + 2
         if not size:
             return b"".join(parts)
-        if body[at + size : at + size + 2] != CRLF:
+        if size < 0 or body[at + size : at + size + 2] != CRLF:
             raise ValueError("a chunk does not end where its size says")
         parts.append(body[at : at + size])
         at += size + 2
@@ -145,13 +146,17 @@ def parse_records(archive: bytes) -> Iterator[dict]:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of the archives under ``path``, segments still apart."""
+    """Every record of the archives under ``path``, segments still apart.
+
+    An archive may be compressed as a whole or record by record.
+    """
     names = [*RECORD_FIELDS, "block"]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                rows = list(parse_records(zlib.decompress(content.as_py(), wbits=31)))
+                with gzip.GzipFile(fileobj=io.BytesIO(content.as_py())) as archive:  # reads all members
+                    rows = list(parse_records(archive.read()))
                 columns = [pa.array([r[n] for r in rows], pa.binary() if n == "block" else pa.string()) for n in names]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
@@ -164,8 +169,8 @@ def reassemble_segments(records: DataFrame) -> DataFrame:
     """Whole records with their ``payload``.
 
     Continuations join the record they name, in the order of their numbers. A
-    record that lacks a segment, or whose length is not the stated total, has
-    a null payload and ``complete`` false.
+    record that lacks a segment, whose length is not the stated total or whose
+    chunked framing is broken has a null payload and ``complete`` false.
     """
     segmented = F.col("segment_number").isNotNull()
     whole = records.where(~segmented).select(*RECORD_FIELDS, "block", F.lit(True).alias("complete"))
@@ -183,19 +188,23 @@ def reassemble_segments(records: DataFrame) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            payloads, lengths = [], []
+            payloads, lengths, readable = [], [], []
             for block, complete in zip(batch.column("block"), batch.column("complete")):
                 head, _, body = block.as_py().partition(RECORD_END)
                 headers = {k.lower(): v.strip() for k, _, v in (line.partition(b":") for line in head.split(CRLF)[1:])}
                 whole = complete.as_py()
                 if whole and headers.get(b"transfer-encoding", b"").lower() == b"chunked":
-                    body = unchunked(body)
+                    try:
+                        body = unchunked(body)
+                    except ValueError:
+                        whole = False
+                readable.append(whole)
                 payloads.append(body if whole else None)
                 stated = headers.get(b"content-length")
                 lengths.append((int(stated) if stated else len(body)) if whole else None)
-            kept = [batch.column(n) for n in (*RECORD_FIELDS, "complete")]
+            kept = [batch.column(n) for n in RECORD_FIELDS]
             yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(payloads, pa.binary()), pa.array(lengths, pa.int64())], [*RECORD_FIELDS, "complete", "payload", "payload_bytes"]
+                [*kept, pa.array(readable, pa.bool_()), pa.array(payloads, pa.binary()), pa.array(lengths, pa.int64())], [*RECORD_FIELDS, "complete", "payload", "payload_bytes"]
             )
 
     schema = ", ".join(f"{n} string" for n in RECORD_FIELDS) + ", complete boolean, payload binary, payload_bytes bigint"
