@@ -176,17 +176,21 @@ def _replayed(inputs: AlertInputs) -> DataFrame:
     return parse_alerts(folders, inputs.known_names)
 
 
-def vague_name_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replayed files, how many got a vague name, and which vague names occur."""
-    parsed = vague_flags(_replayed(AlertInputs(spark, base_dir)))
+def vague_name_figures(parsed: DataFrame) -> DataFrame:
+    """One row over parsed mails: how many there are, how many got a vague name, and which vague names occur."""
     vague = F.col("vague_operation") | F.col("vague_service")
-    return parsed.agg(
+    return vague_flags(parsed).agg(
         F.count(F.lit(1)).alias("files"),
         F.count_if(vague).alias("vague_files"),
         F.array_join(F.array_sort(F.collect_set(F.when(vague, F.col("operation")))), ", ").alias("vague_names"),
     )
 
 
+def vague_name_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replayed files, how many got a vague name, and which vague names occur."""
+    return vague_name_figures(_replayed(AlertInputs(spark, base_dir)))
+
+
 def offline_folder_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Grouped summary of the replayed folders' active alerts, ranked by count."""
     parsed = _replayed(AlertInputs(spark, base_dir)).filter(is_active(F.col("status")))

@@ -122,6 +122,26 @@ def write_quarantine(dispositions: DataFrame, location: str) -> None:
     )
 
 
+def latest_kept_mails(listing: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
+    """The latest version of every mail in the inbox, archive and failed folders, one row per file name.
+
+    On equal arrival times the inbox goes before the archive and the archive
+    before the failed folder. ``text`` is decoded leniently, with LF line ends.
+    """
+    folder = F.lit(None).cast("int")
+    for k, (_, sub) in enumerate(FOLDERS):
+        folder = F.when(F.col("path").rlike(folder_pattern(root, sub)), k).otherwise(folder)
+    kept = with_file_fields(listing.withColumn("_folder", folder).filter(F.col("_folder").isNotNull()))
+    latest = Window.partitionBy("file_name").orderBy(F.col("ingested_at").desc(), F.col("_folder"))
+    names = F.array(*[F.lit(name) for name, _ in FOLDERS])
+    return kept.withColumn("_n", F.row_number().over(latest)).filter("_n = 1").select(
+        "file_name",
+        F.element_at(names, F.col("_folder") + 1).alias("origin"),
+        "alert_timestamp",
+        normalise_line_ends(decode_lenient(F.col("content"))).alias("text"),
+    )
+
+
 def union_alert_folders(listing: DataFrame, root: str = DEFAULT_LANDING_ROOT, per_folder: int = 30) -> DataFrame:
     """Inbox, archive and failed folders as one tagged list: the first names of each folder.
 
