@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from alertscope import workspace
 from alertscope.operators import aggregate as agg
 from alertscope.operators.alerts import active_alerts, parse_inbox, upsert_alerts, with_calendar_period
 from alertscope.plans import ingest, reporting, streams
@@ -211,3 +212,21 @@ def test_old_and_new_stored_files_in_one_folder_keep_all_links(spark, tmp_path):
         part.coalesce(1).write.mode("append").parquet(str(tmp_path / "stored"))
     got = read_evolved_alerts(load_stored_alerts(spark, str(tmp_path / "stored")))
     assert rows(got, ["file_name", "related_logs_url", "occurrence_count"]) == [("a_old.txt", "", 3), ("new.txt", "https://logs.example/1", None)]
+
+
+def test_a_table_of_many_files_is_replayed_in_few_batches(spark, tmp_path):
+    schema = "path string, modification_time timestamp, length bigint, content binary, ingested_at timestamp"
+    # mails made up for the test
+    mails = [mail(f"m{k}", f"2031-05-{k + 1:02d} 10:05", "Search") for k in range(24)]
+    spark.createDataFrame(mails, schema).repartition(6).write.parquet(str(tmp_path / "alert_files.parquet"))
+    before = set(workspace.child_names(spark, f"{workspace.work_dir(spark)}/runs"))
+    assert streams.stream_dedup(spark, str(tmp_path)).count() == 24
+    (run,) = set(workspace.child_names(spark, f"{workspace.work_dir(spark)}/runs")) - before
+    read = [n for n in workspace.child_names(spark, f"{workspace.work_dir(spark)}/runs/{run}/checkpoint/offsets") if n.isdigit()]
+    assert len(read) <= streams.REPLAY_CHUNKS + 1  # the last may only close windows
+
+
+def test_the_alerts_table_is_kept_without_texts(spark, small):
+    inputs = AlertInputs(spark, small)
+    assert set(inputs.alerts().columns) == {*ALERT_COLUMNS, "alert_date"}
+    assert rows(inputs.alerts_with_text(), ALERT_COLUMNS) == rows(inputs.alerts(), ALERT_COLUMNS)
