@@ -71,3 +71,17 @@ def test_stop_at_any_step(spark, place, monkeypatch, step):
     monkeypatch.setattr(owner, step, whole)
     assert watch(spark, place, mails_per_batch=2) == {f"m{k}": ("archive", f"fetch{k}", False) for k in range(5)}
     assert lying(place) == [] and len(lying(place, "archive")) == 5
+
+
+def test_small_mails_share_tasks_while_the_stream_runs(spark, place, monkeypatch):
+    put(place, one=b"GraphQL: getCart", two=b"GraphQL: getQuote")
+    store, seen, before = mail_folder.store_mails, [], spark.conf.get(mail_folder.FILE_COST)
+
+    def noted(*args):
+        seen.append(spark.conf.get(mail_folder.FILE_COST))
+        store(*args)
+
+    monkeypatch.setattr(mail_folder, "store_mails", noted)
+    assert set(watch(spark, place)) == {"one", "two"}
+    assert seen == [mail_folder.MAIL_COST]
+    assert spark.conf.get(mail_folder.FILE_COST) == before
