@@ -230,3 +230,18 @@ def test_the_alerts_table_is_kept_without_texts(spark, small):
     inputs = AlertInputs(spark, small)
     assert set(inputs.alerts().columns) == {*ALERT_COLUMNS, "alert_date"}
     assert rows(inputs.alerts_with_text(), ALERT_COLUMNS) == rows(inputs.alerts(), ALERT_COLUMNS)
+
+
+def copy_of(spark, small, names, folder):
+    """The tables in several files each, under a path that no other test has read."""
+    for name in names:
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_the_alerts_table_is_built_without_moving_or_keeping_mail_texts(spark, small, tmp_path):
+    inputs = AlertInputs(spark, copy_of(spark, small, ("alert_files", "known_operations", "stored_alerts"), tmp_path))
+    alerts = rows(inputs.alerts(), ALERT_COLUMNS)
+    kept = workspace.child_names(spark, f"{workspace.work_dir(spark)}/derived")
+    assert f"parsed_inbox-{inputs._signature('alert_files', 'known_operations')}" not in kept
+    assert rows(upsert_alerts(inputs.stored_alerts(), inputs.parsed_inbox()), ALERT_COLUMNS) == alerts
