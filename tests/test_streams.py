@@ -245,3 +245,13 @@ def test_the_alerts_table_is_built_without_moving_or_keeping_mail_texts(spark, s
     kept = workspace.child_names(spark, f"{workspace.work_dir(spark)}/derived")
     assert f"parsed_inbox-{inputs._signature('alert_files', 'known_operations')}" not in kept
     assert rows(upsert_alerts(inputs.stored_alerts(), inputs.parsed_inbox()), ALERT_COLUMNS) == alerts
+
+
+@pytest.mark.parametrize("job, table", [(streams.stream_dedup, "alert_files")])
+def test_a_table_of_several_files_is_streamed_without_a_copy(spark, small, tmp_path, job, table):
+    folder = copy_of(spark, small, (table, "known_operations"), tmp_path)
+    before = set(workspace.child_names(spark, f"{workspace.work_dir(spark)}/runs"))
+    got = job(spark, folder)
+    (run,) = set(workspace.child_names(spark, f"{workspace.work_dir(spark)}/runs")) - before
+    assert "landing" not in workspace.child_names(spark, f"{workspace.work_dir(spark)}/runs/{run}")
+    assert rows(got, got.columns) == rows(job(spark, small), got.columns)
