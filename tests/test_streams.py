@@ -247,7 +247,7 @@ def test_the_alerts_table_is_built_without_moving_or_keeping_mail_texts(spark, s
     assert rows(upsert_alerts(inputs.stored_alerts(), inputs.parsed_inbox()), ALERT_COLUMNS) == alerts
 
 
-@pytest.mark.parametrize("job, table", [(streams.stream_dedup, "alert_files")])
+@pytest.mark.parametrize("job, table", [(streams.stream_dedup, "alert_files"), (streams.ingest_alert_messages, "alert_messages")])
 def test_a_table_of_several_files_is_streamed_without_a_copy(spark, small, tmp_path, job, table):
     folder = copy_of(spark, small, (table, "known_operations"), tmp_path)
     before = set(workspace.child_names(spark, f"{workspace.work_dir(spark)}/runs"))
