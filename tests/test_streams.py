@@ -255,3 +255,8 @@ def test_a_table_of_several_files_is_streamed_without_a_copy(spark, small, tmp_p
     (run,) = set(workspace.child_names(spark, f"{workspace.work_dir(spark)}/runs")) - before
     assert "landing" not in workspace.child_names(spark, f"{workspace.work_dir(spark)}/runs/{run}")
     assert rows(got, got.columns) == rows(job(spark, small), got.columns)
+
+
+def test_a_batch_without_mails_writes_nothing(spark, small, tmp_path):
+    jobs.ingest_batch_fn(str(tmp_path), [])(AlertInputs(spark, small).table("alert_files").limit(0), 0)
+    assert workspace.child_names(spark, str(tmp_path)) == []
