@@ -260,3 +260,18 @@ def test_a_table_of_several_files_is_streamed_without_a_copy(spark, small, tmp_p
 def test_a_batch_without_mails_writes_nothing(spark, small, tmp_path):
     jobs.ingest_batch_fn(str(tmp_path), [])(AlertInputs(spark, small).table("alert_files").limit(0), 0)
     assert workspace.child_names(spark, str(tmp_path)) == []
+
+
+def test_a_rewritten_file_leaves_its_old_window_and_late_mail_does_not_bring_it_back(spark, small, tmp_path):
+    schema = AlertInputs(spark, small).table("alert_files").schema
+    run = jobs.tumbling_batch_fn(spark, str(tmp_path), [], "1h", "/landing/alerts/")
+    # mails made up for the test
+    arrived = [
+        [mail("a", "2031-05-01 10:05", "Search"), mail("b", "2031-05-01 10:10", "Search")],
+        [mail("a", "2031-05-04 12:05", "Search")],
+        [mail("c", "2031-05-01 10:20", "Search")],
+    ]
+    for batch_id, mails in enumerate(arrived):
+        run(spark.createDataFrame(mails, schema), batch_id)
+    got = jobs.current_windows(spark, str(tmp_path)).groupBy("period_start").agg(F.sum("total_count").alias("alerts"))
+    assert rows(got, ["period_start", "alerts"]) == [(utc("2031-05-01 10:00"), 2), (utc("2031-05-04 12:00"), 1)]
