@@ -11,10 +11,11 @@ from alertscope import config, workspace
 from alertscope.functions import periods
 from alertscope.operators import aggregate as agg
 from alertscope.operators import history as hist
-from alertscope.operators.alerts import active_alerts, parse_inbox, upsert_alerts, with_calendar_period
+from alertscope.operators.alerts import active_alerts, parse_deliveries, upsert_alerts, with_calendar_period
 from alertscope.plans.catalog import AlertInputs
 from alertscope.sources import alert_files as files
 from alertscope.sources.kept_tables import KeptTables, days_with_keys
+from alertscope.sources.stored import ALERT_COLUMNS
 
 #: One row per finished run.
 RUN_LOG = (
@@ -47,16 +48,27 @@ def merge_counts(before: DataFrame, arrived: DataFrame, cutoff) -> DataFrame:
     )
 
 
+def merged(alerts: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The alerts table after merging ``arrived``, without the mails' texts."""
+    no_text = F.lit(None).cast("string").alias("raw_text")
+    return upsert_alerts(alerts.select("*", no_text), arrived.drop("raw_text").select("*", no_text)).select(*ALERT_COLUMNS)
+
+
+def alerts_with_text(tables: KeptTables) -> DataFrame:
+    """The kept alerts with ``raw_text`` and ``raw_source``, looked up in the mails they came from."""
+    return upsert_alerts(tables.read("stored_mails"), tables.read("mails"))
+
+
 def run_day(tables: KeptTables, arrived: DataFrame, day: date, days_kept: int, work: str) -> dict[str, int]:
     """Add one day's parsed mails to the kept tables, leave out what is too old, and count the changes.
 
-    Only the days that hold one of the mails' names are rewritten.
+    Only the days that hold one of the mails' names are rewritten, and never the mails' texts.
     """
     first_kept = day + timedelta(days=1 - days_kept)
     alerts = tables.read("alerts")
     counts = merge_counts(alerts, arrived, midnight(first_kept)).first().asDict()
     changed = {day, *days_with_keys(alerts, day_of("alert_timestamp"), arrived, "file_name")}
-    tables.replace("alerts", upsert_alerts(tables.read("alerts", changed), arrived), day_of("alert_timestamp"), changed)
+    tables.replace("alerts", merged(tables.read("alerts", changed), arrived), day_of("alert_timestamp"), changed)
 
     today = with_calendar_period(active_alerts(tables.read("alerts", [day])), "1h")
     groups = workspace.materialize(agg.period_aggregate(today), f"{work}/groups-{day}")
@@ -65,7 +77,7 @@ def run_day(tables: KeptTables, arrived: DataFrame, day: date, days_kept: int, w
     tables.replace("alert_periods", saved.where(day_of("period_end").isin(ends)), day_of("period_end"), ends)
     pages = hist.fold_correlations(tables.read("page_correlations"), hist.correlation_contributions(None, groups))
     tables.replace("page_correlations", pages)
-    for name in ("alerts", "alert_periods"):
+    for name in ("alerts", "alert_periods", "mails", "stored_mails"):
         tables.drop_days_before(name, first_kept)
     return counts | {"page_reports": tables.read("page_correlations").agg(F.coalesce(F.sum("frequency"), F.lit(0))).first()[0]}
 
@@ -79,7 +91,8 @@ def daily_alert_runs(
 ) -> DataFrame:
     """One row per finished nightly run: what the day brought and what retention took.
 
-    Each run takes the mails that arrived on one UTC day, merges them into the
+    All new mails are parsed at once and written by day, with their texts. Each
+    run takes the mails that arrived on one UTC day, merges them into the
     alerts table that the last run left, saves the day's hourly groups in the
     period history, adds them to the page correlations, and deletes alerts and
     saved periods older than ``days_kept`` days. Page correlations never lose
@@ -94,7 +107,8 @@ def daily_alert_runs(
     kept = KeptTables(spark, tables or workspace.job_dir(spark, "nightly"))
     if "alerts" not in kept:
         history = inputs.history()
-        kept.replace("alerts", inputs.stored_alerts(), day_of("alert_timestamp"))
+        kept.replace("stored_mails", inputs.stored_alerts(), day_of("alert_timestamp"))
+        kept.replace("alerts", kept.read("stored_mails").select(*ALERT_COLUMNS), day_of("alert_timestamp"))
         kept.replace("alert_periods", history, day_of("period_end"))
         kept.replace("page_correlations", hist.page_correlations(hist.correlation_contributions(history)))
         kept.notes["runs"] = []
@@ -108,16 +122,14 @@ def daily_alert_runs(
 
     day = day_of("ingested_at")
     decided = workspace.materialize(files.quarantine_unreadable(listing).drop("lenient_text").withColumn("day", day), f"{work}/files")
-    parsed = parse_inbox(listing, inputs.known_names)
-    parsed.withColumn("day", day).write.partitionBy("day").parquet(f"{work}/parsed")
-    parsed = spark.read.schema(parsed.schema.add("day", "date")).parquet(f"{work}/parsed")
+    mails = kept.write("mails", parse_deliveries(listing, inputs.known_names), day)
     failed = F.col("disposition") == "failed"
     arrivals = decided.groupBy("day").agg(F.count_if(~failed).alias("accepted"), F.count_if(failed).alias("quarantined"))
+    unreadable = kept.write("quarantine", decided.where(failed), F.col("day"))
     for run_date, accepted, quarantined in arrivals.orderBy("day").collect():  # one row per day
-        of_day = F.col("day") == F.lit(run_date)
-        if quarantined:
-            kept.replace("quarantine", decided.where(of_day & failed), F.col("day"), [run_date])
-        changes = run_day(kept, parsed.where(of_day).drop("day"), run_date, days_kept, work)
+        kept.put("quarantine", unreadable, run_date)
+        kept.put("mails", mails, run_date)
+        changes = run_day(kept, kept.read("mails", [run_date]), run_date, days_kept, work)
         runs.append({"run_date": str(run_date), "accepted": accepted, "quarantined": quarantined, **changes})
         kept.commit()
     rows = [{**run, "run_date": date.fromisoformat(run["run_date"])} for run in runs]

@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from alertscope.plans.nightly import daily_alert_runs, merge_counts
+from alertscope.plans.nightly import alerts_with_text, daily_alert_runs, merge_counts
 from alertscope.sources.kept_tables import KeptTables
 
 
@@ -37,6 +37,12 @@ def test_runs_continue_from_kept_tables(spark, data_dir):
     kept = KeptTables(spark, tables)
     assert kept.read("alerts").count() == stored == kept.read("alerts").select("file_name").distinct().count()
 
+    # texts are written once, not with every change of the alerts, and are still found for each alert
+    assert "raw_text" not in kept.read("alerts").columns
+    texts = alerts_with_text(kept)
+    assert texts.drop("raw_text", "raw_source").exceptAll(kept.read("alerts")).count() == 0
+    assert texts.count() == stored and texts.where("raw_text is null").count() == 0
+
 
 def test_mail_later_the_same_day_is_not_lost(spark, data_dir):
     """A call during a day leaves its mail to the next call, which then finds all of it."""
