@@ -16,6 +16,8 @@ CASES = [
     (None, dict(operation="Parse Error", service="Unknown", alert_type="Unknown", severity="P3",
                 condition="Parse failed", occurrence_count=0, time_window="Unknown", affected_pages=[],
                 status="UNKNOWN", related_logs_url="", subject="")),
+    ("\u0130SSUE IS F\u0131XED", dict(status="RECOVERED")),  # letters that case-blind patterns take for an i
+    ("hello\n[P2] late subject\nmore", dict(subject="[P2] late subject more", severity="P2")),
     ("D365: GetAcceptPoint (Wallet Express)", dict(operation="GetAcceptPoint (Wallet Express)")),
     ("rest api: loadQuote", dict(operation="loadQuote")),
     ("Affirm: api/promos", dict(operation="api/promos")),
