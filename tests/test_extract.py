@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from alertscope.functions.extract import RECOVERY_PHRASES, hint_of
 from alertscope.operators.parse import parse_alerts
 
 KNOWN = ["getCart", "updateCart", "fetchCart"]
@@ -97,3 +98,24 @@ def test_many_known_names_keep_their_order(spark):
     names = [f"call{k}" for k in range(3000)]
     df = spark.createDataFrame([("Alert: call2999 then CALL17",), ("Alert\n call5x call6",), ("call7",)], "text string")
     assert [r["operation"] for r in parse_alerts(df, names).select("operation").collect()] == ["CALL17", "call6", "Unknown"]
+
+
+def test_recovery_hints_begin_with_a_rare_letter():
+    """Only few places of a mail have to be compared with a hint."""
+    hints = {phrase: hint_of(phrase) for phrase in RECOVERY_PHRASES}
+    assert all(hint in phrase for phrase, hint in hints.items())
+    assert {hint[0] for hint in hints.values()} == set("vxmc")
+
+
+def test_labels_and_subjects_at_the_edges_of_a_mail(spark):
+    # mails made up for this test
+    mails = [
+        ("Threshold:", "Unknown Threshold", ""),
+        ("Threshold: \n \n", "", ""),
+        ("Threshold:\n\n >5 \nx", ">5", ""),
+        ("[P1] a\u2028b\n\nThreshold: 3", "3", "[P1] a b"),
+        ("\n\n[P1] a\r\fhttp://x\n", "Unknown Threshold", "[P1] a"),
+    ]
+    rows = spark.createDataFrame([(n, mail[0]) for n, mail in enumerate(mails)], "n int, text string")
+    got = parse_alerts(rows, []).orderBy("n").select("condition", "subject").collect()
+    assert [tuple(row) for row in got] == [mail[1:] for mail in mails]
